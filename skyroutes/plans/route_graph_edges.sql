@@ -1,0 +1,32 @@
+-- The indexed route network of each default graph (2019; UA, WN, AA, DL, AS),
+-- one row per kept link.  Reverse removal is an anti-join here (a window in
+-- the Spark job), so the two check each other.
+WITH c AS (
+  SELECT Code, Description FROM airlines WHERE Code IN ('UA', 'WN', 'AA', 'DL', 'AS')),
+ap AS (
+  SELECT airport_id, airport FROM airport_codes WHERE airport IS NOT NULL),
+m AS (
+  SELECT f.Year, f.OpCarrier, f.OriginAirportID, f.DestAirportID, c.Description,
+         CASE WHEN isnan(f.MktMilesFlown) THEN NULL ELSE f.MktMilesFlown END AS miles
+  FROM market_data f JOIN c ON f.OpCarrier = c.Code
+  WHERE f.Year = 2019),
+v AS (
+  SELECT Year, OpCarrier, airport FROM m JOIN ap ON OriginAirportID = airport_id
+  UNION
+  SELECT Year, OpCarrier, airport FROM m JOIN ap ON DestAirportID = airport_id),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY Year, OpCarrier ORDER BY airport) - 1 AS idx FROM v),
+e AS (
+  SELECT Year, OpCarrier, Description, o.airport AS src, d.airport AS dst, avg(miles) AS miles
+  FROM m JOIN ap o ON OriginAirportID = o.airport_id
+         JOIN ap d ON DestAirportID = d.airport_id
+  GROUP BY 1, 2, 3, 4, 5),
+k AS (
+  SELECT * FROM e WHERE NOT EXISTS (
+    SELECT 1 FROM e r
+    WHERE r.Year = e.Year AND r.OpCarrier = e.OpCarrier AND r.src = e.dst AND r.dst = e.src
+      AND (r.src < e.src OR (r.src = e.src AND r.Description < e.Description))))
+SELECT k.Year AS year, k.OpCarrier AS carrier, s.idx AS source_index, t.idx AS target_index,
+       CAST(trunc(k.miles) AS BIGINT) AS weight
+FROM k JOIN n s ON s.Year = k.Year AND s.OpCarrier = k.OpCarrier AND s.airport = k.src
+       JOIN n t ON t.Year = k.Year AND t.OpCarrier = k.OpCarrier AND t.airport = k.dst
