@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from skyroutes.functions.columns import safe_object_name, shortest_decimal
 from skyroutes.operators.routes import RouteGraphs
+from skyroutes.session import ship_package
 
 NODE_TYPE = "array<struct<name:string,index:bigint,group:int>>"
 LINK_TYPE = "array<struct<source:string,target:string,value:double>>"
@@ -141,6 +142,7 @@ def _sectioned(per_graph: DataFrame, keys: list[str], node_text: DataFrame, edge
 
 def sectioned_miles(graphs: RouteGraphs) -> DataFrame:
     """Pipe-delimited Nodes / Edges / Operator text with untruncated mean miles."""
+    ship_package(graphs.summary.sparkSession)
     keys = graphs.keys
     node_text = graphs.nodes.groupBy(*keys).agg(
         _ordered_text(["index"], F.concat_ws("|", F.col("index").cast("string"), F.col("name"))).alias("node_text")
@@ -161,6 +163,7 @@ def sectioned_miles(graphs: RouteGraphs) -> DataFrame:
 
 def sectioned_fares(graphs: RouteGraphs) -> DataFrame:
     """Sectioned text of the fare links with airport ids, names and cities, named by carrier code."""
+    ship_package(graphs.summary.sparkSession)
     keys = graphs.keys
     attrs = graphs.attributes
     nodes = graphs.nodes.join(attrs.select("name", "node_id"), "name", "left")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyroutes.operators import exports
-from skyroutes.operators.routes import DEFAULT_SCOPE, GraphScope, RouteGraphs
+from skyroutes.operators.routes import DEFAULT_SCOPE, GraphScope
 from skyroutes.plans.graphs import build_graphs
 from skyroutes.session import checkpoint_root, new_work_folder
 from skyroutes.sources.objects import write_objects
@@ -26,10 +26,6 @@ def export_objects(spark: SparkSession, objects: DataFrame, out_root: str | None
     return done
 
 
-def render_edge_lists(graphs: RouteGraphs) -> DataFrame:
-    return exports.edge_list_objects(graphs)
-
-
 def route_graphs_miles(
     spark: SparkSession, folder: str, out_root: str | None = None, scope: GraphScope = DEFAULT_SCOPE
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +55,29 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     if "://" not in folder or folder.startswith("file:"):
         os.makedirs(folder.replace("file:", "", 1), exist_ok=True)
     return folder
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (Arrow UDFs, grouped maps, sinks).
+
+    The package is zipped once per application and registered with
+    ``addPyFile``; Spark distributes it to every executor.  Clusters that
+    install the package on all nodes lose nothing by the extra copy.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    target = os.path.join(tempfile.mkdtemp(prefix="skyroutes-code-"), "skyroutes.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyroutes.session import ship_package
+
 
 def _filesystem(root: str):
     from pyarrow import fs as pafs
@@ -33,6 +35,7 @@ def check_unique_names(objects: DataFrame, name_col: str = "file_name") -> None:
 def write_objects(objects: DataFrame, root: str, name_col: str = "file_name", body_col: str = "body") -> None:
     """Write each row's body (text, UTF-8) to ``root/<name>``, replacing existing objects."""
     check_unique_names(objects, name_col)
+    ship_package(objects.sparkSession)
     filesystem, base = _filesystem(root)
     filesystem.create_dir(base, recursive=True)
 
