@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyroutes.functions.columns import nan_to_null
-from skyroutes.operators.joins import broadcast_if_small
+from skyroutes.operators.joins import SizeBound
 from skyroutes.schemas import DEFAULT_CARRIERS, DEFAULT_YEAR
 from skyroutes.session import checkpoint_root
 from skyroutes.sources.tables import SurveyTables
@@ -141,6 +141,11 @@ def airport_attributes(airports: DataFrame) -> DataFrame:
     )
 
 
+def known_carriers(airlines: DataFrame) -> DataFrame:
+    """Distinct non-NULL carrier codes of the dimension, as column ``carrier``."""
+    return airlines.where(F.col("Code").isNotNull()).select(F.col("Code").alias("carrier")).distinct()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there."""
     checkpoint_root(df.sparkSession)
@@ -163,6 +168,8 @@ class RouteGraphs:
     airports: DataFrame
     airlines: DataFrame
     scope: GraphScope = field(default_factory=GraphScope)
+    airport_bound: SizeBound | None = None
+    airline_bound: SizeBound | None = None
 
     @classmethod
     def from_tables(cls, tables: SurveyTables, scope: GraphScope = DEFAULT_SCOPE) -> "RouteGraphs":
@@ -174,25 +181,39 @@ class RouteGraphs:
         branches each read it, and without the cut Catalyst infers different
         filters per branch and would scan the fact table once per branch.
         """
-        known = broadcast_if_small(
-            tables.airlines.where(F.col("Code").isNotNull()).select(F.col("Code").alias("carrier")).distinct()
-        )
+        airline_bound = SizeBound(tables.airlines)
+        known = airline_bound.broadcast(known_carriers(tables.airlines))
         records = market_records(tables.market, scope).join(known, "carrier", "left_semi")
         summary = materialize(summarize_routes(records, scope.keys))
-        return cls(summary=summary, airports=tables.airports, airlines=tables.airlines, scope=scope)
+        return cls(
+            summary=summary,
+            airports=tables.airports,
+            airlines=tables.airlines,
+            scope=scope,
+            airline_bound=airline_bound,
+        )
 
     @classmethod
     def from_summary(
         cls, summary: DataFrame, airports: DataFrame, airlines: DataFrame, scope: GraphScope
     ) -> "RouteGraphs":
         """Build from a route summary (output of :func:`summarize_routes`) of the scope's records."""
-        known = broadcast_if_small(
-            airlines.where(F.col("Code").isNotNull()).select(F.col("Code").alias("carrier")).distinct()
-        )
+        airline_bound = SizeBound(airlines)
+        known = airline_bound.broadcast(known_carriers(airlines))
         return cls(
-            summary=summary.join(known, "carrier", "left_semi"), airports=airports, airlines=airlines, scope=scope
+            summary=summary.join(known, "carrier", "left_semi"),
+            airports=airports,
+            airlines=airlines,
+            scope=scope,
+            airline_bound=airline_bound,
         )
 
+    def __post_init__(self) -> None:
+        if self.airport_bound is None:
+            self.airport_bound = SizeBound(self.airports)
+        if self.airline_bound is None:
+            self.airline_bound = SizeBound(self.airlines)
+
     @property
     def keys(self) -> list[str]:
         return self.scope.keys
@@ -201,7 +222,7 @@ class RouteGraphs:
 
     @cached_property
     def airport_codes(self) -> DataFrame:
-        return broadcast_if_small(resolved_airports(self.airports))
+        return self.airport_bound.broadcast(resolved_airports(self.airports))
 
     @cached_property
     def carrier_rows(self) -> DataFrame:
@@ -209,7 +230,7 @@ class RouteGraphs:
         rows = self.airlines.where(F.col("Code").isNotNull())
         if self.scope.carriers is not None:
             rows = rows.where(F.col("Code").isin(list(self.scope.carriers)))
-        return broadcast_if_small(rows.select("Code", "Description"))
+        return self.airline_bound.broadcast(rows.select("Code", "Description"))
 
     @cached_property
     def carrier_codes(self) -> DataFrame:
@@ -217,7 +238,7 @@ class RouteGraphs:
 
     @cached_property
     def attributes(self) -> DataFrame:
-        return broadcast_if_small(airport_attributes(self.airports))
+        return self.airport_bound.broadcast(airport_attributes(self.airports))
 
     # graphs ---------------------------------------------------------------------
 
