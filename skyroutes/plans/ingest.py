@@ -248,3 +248,17 @@ def extract_archives(spark: SparkSession, folder: str, root: str | None = None)
     load = ArchiveLoad(read_archives(spark, folder), default_periods(spark))
     written = extract_members(load.deliveries, load.usable, load.members, target)
     return materialize(written)
+
+
+def load_extracted_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Extract the usable archives into one folder per year, then read every CSV there by header name.
+
+    The second half is the plain-file path of the load: it finds ``*.csv``
+    files under the extraction folder and reads them with Spark's CSV source,
+    binding columns by header name (see :mod:`skyroutes.sources.csv_tree`).
+    """
+    from skyroutes.sources.csv_tree import scan_csv
+
+    target = root or f"{new_work_folder(spark, 'extract')}/data"
+    extract_archives(spark, folder, target)
+    return scan_csv(spark, target)
