@@ -85,8 +85,8 @@ def fetch_archives(manifest: DataFrame, root: str, timeout: float = 120.0) -> Da
     """Download each manifest URL to ``root/<year>/<archive_name>``; one status row per archive.
 
     Status: 'fetched', 'present' (already there, not fetched again),
-    'http_error' (with the code) or 'no_response'.  One archive per task keeps
-    slow downloads from queueing behind each other.
+    'http_error' (with the code) or 'no_response'.  Archives are spread over
+    the shuffle partitions by period, so downloads run in parallel tasks.
     """
     ship_package(manifest.sparkSession)
     spread = manifest.repartition(F.col("year"), F.col("quarter"))
