@@ -10,6 +10,11 @@ import zipfile
 from pyspark.sql import SparkSession
 
 
+# Arrow batches handed to Python tasks are cut at this size as well as at the
+# record limit, so a batch of archive payloads stays small.
+ARROW_BATCH_BYTES = 64 << 20
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """A local session configured like the cluster defaults the jobs expect."""
     parts = shuffle_partitions or cores
@@ -24,6 +29,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
