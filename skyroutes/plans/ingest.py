@@ -136,8 +136,16 @@ def load_archives(
     load = ArchiveLoad(deliveries, periods if periods is not None else default_periods(spark))
     parsed = materialize(load.parsed)
     rejected = load.rejections(parsed)
-    rejected.write.mode("append").parquet(rejections_path)
-    return landing.upsert_by_key(spark, load.winners(parsed), landing_path, LANDING_SCHEMA)
+    # Keyed by delivery: loading a delivery again replaces its rejections instead of repeating them.
+    (
+        rejected.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("drop_id")
+        .parquet(rejections_path)
+    )
+    # The merge reads the winners three times (keys, moved periods, rows); write them once.
+    winners = materialize(load.winners(parsed))
+    return landing.upsert_by_key(spark, winners, landing_path, LANDING_SCHEMA)
 
 
 def _work_paths(spark: SparkSession, label: str) -> tuple[str, str]:

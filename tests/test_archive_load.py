@@ -176,6 +176,10 @@ def test_ingest_keeps_latest_copy_and_reruns_add_nothing(spark, case):
     again = ingest.ingest_survey_archives(spark, folder, landing_path=path)
     assert sorted(map(_norm, map(tuple, again.collect())), key=repr) == sorted(rows.values(), key=repr)
     assert any(n.startswith("Year=") for n in os.listdir(path))
+    rejected = [
+        (r.drop_id, r.member_name, r.line_no, r.reason) for r in spark.read.parquet(f"{path}_rejections").collect()
+    ]
+    assert len(rejected) == len(set(rejected)) and set(rejected) == model.rejected
 
 
 def test_extract_writes_winning_member_bytes(spark, case):
