@@ -92,6 +92,8 @@ class Model:
         self.status = {r["drop_id"]: _status(r) for r in rows}
         self.parsed = []  # (drop_id, member, line_no, values)
         self.rejected = set()
+        self.members = {}  # (drop_id, member) -> (n_bytes, is_csv, is_safe)
+        self.headers = {}  # (drop_id, member) -> header names of loadable members
         for r in rows:
             d = r["drop_id"]
             status = self.status[d]
@@ -104,12 +106,14 @@ class Model:
             with zipfile.ZipFile(io.BytesIO(r["payload"])) as archive:
                 for info in archive.infolist():
                     name = info.filename
+                    self.members[(d, name)] = (info.file_size, name.endswith(".csv"), _safe(name))
                     if not name.endswith(".csv") or not _safe(name):
                         if in_period:
                             reason = "not_csv_name" if not name.endswith(".csv") else "unsafe_path"
                             self.rejected.add((d, name, None, reason))
                         continue
                     header, lines = _parse_member(archive.read(info))
+                    self.headers[(d, name)] = header
                     if "ItinID" not in header and in_period:
                         self.rejected.add((d, name, None, "no_itinid_header"))
                     for line_no, values in lines:
@@ -258,3 +262,53 @@ def test_upsert_replaces_markets_and_is_idempotent(spark, data_root):
     once = Counter(map(_norm, map(tuple, landing.upsert_by_key(spark, source, path, MARKET_SCHEMA, order=()).collect())))
     twice = Counter(map(_norm, map(tuple, landing.upsert_by_key(spark, source, path, MARKET_SCHEMA, order=()).collect())))
     assert once == twice
+
+
+def test_members_match_model(spark, case):
+    folder, model = case
+    got = {
+        (r.drop_id, r.member_name): (r.n_bytes, r.is_csv, r.is_safe)
+        for r in ingest.archive_members(spark, folder).collect()
+    }
+    assert got == model.members
+    assert all(r.loadable == (r.is_csv and r.is_safe) for r in ingest.archive_members(spark, folder).collect())
+
+
+def test_header_drift_matches_model(spark, case):
+    folder, model = case
+    got = {(r.drop_id, r.member_name): r for r in ingest.csv_header_drift(spark, folder).collect()}
+    assert set(got) == set(model.headers)
+    for key, header in model.headers.items():
+        r = got[key]
+        assert list(r.header) == header
+        assert list(r.missing) == [n for n in MARKET_NAMES if n not in header]
+        assert list(r.extra) == [n for n in header if n not in MARKET_NAMES]
+        present = [n for n in header if n in MARKET_NAMES]
+        assert r.same_order == (list(dict.fromkeys(present)) == [n for n in MARKET_NAMES if n in header])
+        assert r.has_itinid == ("ItinID" in header)
+
+
+def test_pending_periods_match_model(spark, case):
+    folder, model = case
+    covered = {
+        (r["Year"], r["Quarter"]) for d, r in model.deliveries.items() if model.status[d] == "ok"
+    }
+    want = {
+        (y, q, f"Origin_and_Destination_Survey_DB1BMarket_{y}_{q}.zip")
+        for y, q in model.requested
+        if (y, q) not in covered
+    }
+    got = {(r.year, r.quarter, r.archive_name) for r in ingest.pending_periods(spark, folder).collect()}
+    assert got == want
+
+
+def test_archives_to_graphs_builds_on_the_loaded_rows(spark, case):
+    from skyroutes.operators.routes import RouteGraphs
+    from skyroutes.sources.tables import SurveyTables
+
+    folder, _ = case
+    loaded = ingest.ingest_survey_archives(spark, folder)
+    expected = RouteGraphs.from_tables(SurveyTables.load(spark, folder).with_market(loaded)).edge_rows()
+    got = ingest.archives_to_route_graphs(spark, folder)
+    assert got.columns == ["year", "carrier", "source_index", "target_index", "weight"]
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
