@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyroutes.operators.routes import RouteGraphs, materialize
+from skyroutes.operators.routes import RouteGraphs
+from skyroutes.session import checkpoint_small, materialize
 from skyroutes.session import ship_package
 
 DAMPING = 0.85
@@ -54,7 +55,9 @@ def connected_components(graphs: RouteGraphs, max_iterations: int = 10_000) -> D
     """
     keys = graphs.keys
     adj = materialize(undirected_links(graphs))
-    labels = materialize(graphs.nodes.select(*keys, "name", F.col("index").alias("node"), F.col("index").alias("label")))
+    labels = checkpoint_small(
+        graphs.nodes.select(*keys, "name", F.col("index").alias("node"), F.col("index").alias("label"))
+    )
     for _ in range(max_iterations):
         offers = (
             adj.join(labels.select(*keys, F.col("node").alias("u"), F.col("label").alias("offer")), [*keys, "u"])
@@ -68,7 +71,7 @@ def connected_components(graphs: RouteGraphs, max_iterations: int = 10_000) -> D
             F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("moved"),
         )
-        step = materialize(step)
+        step = checkpoint_small(step)
         moved = step.where("moved").limit(1).count()
         labels = step.drop("moved")
         if not moved:

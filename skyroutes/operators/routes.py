@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from skyroutes.functions.columns import nan_to_null
 from skyroutes.operators.joins import SizeBound
 from skyroutes.schemas import DEFAULT_CARRIERS, DEFAULT_YEAR
-from skyroutes.session import checkpoint_root
+from skyroutes.session import materialize
 from skyroutes.sources.tables import SurveyTables
 
 # Additive measures kept per route; averages are finished after all merges.
@@ -146,12 +146,6 @@ def known_carriers(airlines: DataFrame) -> DataFrame:
     return airlines.where(F.col("Code").isNotNull()).select(F.col("Code").alias("carrier")).distinct()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _safe_mean(total: str, count: str):
     return F.when(F.col(count) > 0, F.col(total) / F.col(count))
 

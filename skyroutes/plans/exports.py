@@ -1,7 +1,7 @@
 """Export jobs: build graphs, render them and write one object per graph.
 
-Each job computes the objects once (a reliable checkpoint in the shared
-checkpoint folder cuts the lineage), writes them under their exact names and
+Each job computes the objects once (written to the shared checkpoint folder,
+which cuts the lineage), writes them under their exact names and
 returns the rows it wrote.  ``out_root`` defaults to a fresh folder under the
 checkpoint root.
 """
@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from skyroutes.operators import exports
 from skyroutes.operators.routes import DEFAULT_SCOPE, GraphScope
 from skyroutes.plans.graphs import build_graphs
-from skyroutes.session import checkpoint_root, new_work_folder
+from skyroutes.session import materialize, new_work_folder
 from skyroutes.sources.objects import write_objects
 
 
 def export_objects(spark: SparkSession, objects: DataFrame, out_root: str | None, label: str) -> DataFrame:
     """Materialise ``objects`` once, write them, return the written rows."""
-    checkpoint_root(spark)
     root = out_root or new_work_folder(spark, label)
-    done = objects.checkpoint(eager=True)
+    done = materialize(objects, label)
     write_objects(done, root)
     return done
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyroutes.operators.routes import materialize
+from skyroutes.session import materialize
 from skyroutes.schemas import (
     ARCHIVE_NAME_FORMAT,
     LANDING_SCHEMA,

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Arrow batches handed to Python tasks are cut at this size as well as at the
@@ -22,6 +22,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         SparkSession.builder.master(f"local[{cores}]")
         .appName("skyroutes")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(parts))
         .config("spark.default.parallelism", str(parts))
         .config("spark.sql.adaptive.enabled", "true")
@@ -63,6 +64,30 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()``: a lost executor costs a
+    re-read of the written files, not a recomputation.  Parquet keeps the
+    intermediate compressed and columnar, and the re-read plan carries real
+    size statistics, so adaptive execution can choose joins by them.
+    """
+    spark = df.sparkSession
+    path = f"{new_work_folder(spark, label)}/data"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpoint_small(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small frame with Spark's reliable checkpoint in the checkpoint root.
+
+    For per-round state of iterative jobs (one row per graph node): cheaper
+    per round than a table write, and equally safe against lost executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 _SHIPPED: set[str] = set()
 
 
