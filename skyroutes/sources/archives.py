@@ -37,8 +37,10 @@ from skyroutes.schemas import MARKET_COLUMNS, MARKET_NAMES, SURVEY_QUARTERS, SUR
 from skyroutes.session import ship_package
 
 STATUS_OK = "ok"
-# Rows handed to pandas per chunk while streaming a CSV member.
+# Rows handed to pandas per chunk while tokenising a CSV block.
 CHUNK_ROWS = 50_000
+# Bytes of decompressed CSV per block; blocks are tokenised in parallel tasks.
+BLOCK_BYTES = 8 << 20
 
 
 def requested_periods(spark, years=SURVEY_YEARS, quarters=SURVEY_QUARTERS) -> DataFrame:
@@ -165,14 +167,72 @@ def _header_names(row: list[str]) -> list[str]:
     return [name for name in row if name != ""]
 
 
-def _member_rows(drop_id: int, name: str, stream) -> Iterator[pd.DataFrame]:
-    """A header row (line_no NULL) then chunks of data rows with fields in market order."""
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-    reader = csv.reader(text)
-    first = next(reader, [])
+BLOCK_SCHEMA = T.StructType(
+    [
+        T.StructField("drop_id", T.LongType()),
+        T.StructField("member_name", T.StringType()),
+        T.StructField("block_no", T.IntegerType()),
+        T.StructField("first_line", T.LongType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
+        T.StructField("picks", T.ArrayType(T.IntegerType())),
+        T.StructField("data", T.BinaryType()),
+    ]
+)
+
+
+def _record_end(buf: bytes, start: int = 0) -> int:
+    """Index just past the last newline in ``buf`` that ends a CSV record, or -1.
+
+    A newline ends a record when the quotes before it (counted from the start
+    of ``buf``, which begins at a record boundary) are balanced.
+    """
+    pos = buf.rfind(b"\n", start)
+    while pos >= 0:
+        if buf.count(b'"', 0, pos) % 2 == 0:
+            return pos + 1
+        pos = buf.rfind(b"\n", start, pos)
+    return -1
+
+
+def _first_record_end(buf: bytes) -> int:
+    """Index just past the newline ending the first CSV record in ``buf``, or -1."""
+    pos = buf.find(b"\n")
+    while pos >= 0:
+        if buf.count(b'"', 0, pos) % 2 == 0:
+            return pos + 1
+        pos = buf.find(b"\n", pos + 1)
+    return -1
+
+
+def _count_records(block: bytes) -> int:
+    """CSV records in a block that starts at a record boundary (newlines outside quotes)."""
+    if b'"' in block:
+        n = sum(part.count(b"\n") for part in block.split(b'"')[::2])
+    else:
+        n = block.count(b"\n")
+    return n + (1 if block and not block.endswith(b"\n") else 0)
+
+
+def _member_blocks(drop_id: int, name: str, stream, block_bytes: int = BLOCK_BYTES) -> Iterator[dict]:
+    """The member's header row, then its data as blocks cut at record boundaries.
+
+    Only decompression and cutting happen here; tokenising the blocks is left
+    to other tasks.  Each block carries the line number of its first record.
+    """
+    buf = b""
+    while True:
+        end = _first_record_end(buf)
+        if end >= 0:
+            break
+        more = stream.read(block_bytes)
+        if not more:
+            end = len(buf)
+            break
+        buf += more
+    head = buf[:end].decode("utf-8-sig", errors="replace")
+    first = next(csv.reader(io.StringIO(head, newline="")), [])
     header = _header_names(first)
-    head = {c: None for c in _FIELD_COLS}
-    yield pd.DataFrame([{"drop_id": drop_id, "member_name": name, "line_no": None, "header": header, **head}])
+    yield {"drop_id": drop_id, "member_name": name, "block_no": -1, "first_line": None, "header": header, "picks": None, "data": None}
     if "ItinID" not in header:
         return
     position = {}
@@ -180,31 +240,28 @@ def _member_rows(drop_id: int, name: str, stream) -> Iterator[pd.DataFrame]:
         if col != "" and col not in position:
             position[col] = i
     picks = [position.get(col, -1) for col in MARKET_NAMES]
-    line_no = 0
-    chunk: list[list[str | None]] = []
-    numbers: list[int] = []
-
-    def flush() -> pd.DataFrame:
-        frame = pd.DataFrame(chunk, columns=_FIELD_COLS)
-        frame.insert(0, "header", None)
-        frame.insert(0, "line_no", pd.array(numbers, dtype="Int64"))
-        frame.insert(0, "member_name", name)
-        frame.insert(0, "drop_id", drop_id)
-        return frame
-
-    for row in reader:
-        line_no += 1
-        width = len(row)
-        chunk.append([(row[p] or None) if 0 <= p < width else None for p in picks])
-        numbers.append(line_no)
-        if len(chunk) >= CHUNK_ROWS:
-            yield flush()
-            chunk, numbers = [], []
-    if chunk:
-        yield flush()
-
-
-def _parse_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    buf = buf[end:]
+    block_no, line = 0, 1
+
+    def block(data: bytes) -> dict:
+        return {"drop_id": drop_id, "member_name": name, "block_no": block_no, "first_line": line, "header": None, "picks": picks, "data": data}
+
+    while True:
+        more = stream.read(block_bytes)
+        if more:
+            buf += more
+        if len(buf) >= block_bytes or (not more and buf):
+            cut = _record_end(buf) if more else len(buf)
+            if cut > 0:
+                data, buf = buf[:cut], buf[cut:]
+                yield block(data)
+                block_no += 1
+                line += _count_records(data)
+        if not more and not buf:
+            return
+
+
+def _split_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for drop_id, payload, wanted in zip(pdf["drop_id"], pdf["payload"], pdf["members"]):
             wanted = set(wanted)
@@ -212,7 +269,37 @@ def _parse_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for info in archive.infolist():
                     if info.filename in wanted:
                         with archive.open(info) as stream:
-                            yield from _member_rows(int(drop_id), info.filename, stream)
+                            for row in _member_blocks(int(drop_id), info.filename, stream):
+                                yield pd.DataFrame([row])
+
+
+def _tokenize_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Data rows of each block with fields in market order, numbered from the block's first line."""
+    for pdf in batches:
+        for drop_id, name, first_line, picks, data in zip(
+            pdf["drop_id"], pdf["member_name"], pdf["first_line"], pdf["picks"], pdf["data"]
+        ):
+            picks = [int(p) for p in picks]
+            text = bytes(data).decode("utf-8", errors="replace")
+            rows: list[list[str | None]] = []
+            for row in csv.reader(io.StringIO(text, newline="")):
+                width = len(row)
+                rows.append([(row[p] or None) if 0 <= p < width else None for p in picks])
+                if len(rows) >= CHUNK_ROWS:
+                    yield _line_frame(int(drop_id), name, int(first_line), rows)
+                    first_line += len(rows)
+                    rows = []
+            if rows:
+                yield _line_frame(int(drop_id), name, int(first_line), rows)
+
+
+def _line_frame(drop_id: int, name: str, first_line: int, rows: list) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=_FIELD_COLS)
+    frame.insert(0, "header", None)
+    frame.insert(0, "line_no", pd.array(range(first_line, first_line + len(rows)), dtype="Int64"))
+    frame.insert(0, "member_name", name)
+    frame.insert(0, "drop_id", drop_id)
+    return frame
 
 
 def parse_members(archives: DataFrame, members: DataFrame) -> DataFrame:
@@ -222,11 +309,31 @@ def parse_members(archives: DataFrame, members: DataFrame) -> DataFrame:
     to readable deliveries.  Output follows :data:`PARSED_SCHEMA`: one header
     row per member (``line_no`` NULL, ``header`` set) and one row per data line
     with fields f0..f24 in market column order.
+
+    Two stages, so one large archive does not hold its whole parse in one
+    task: a task per delivery decompresses each member and cuts it into
+    blocks of about :data:`BLOCK_BYTES` at record boundaries; the blocks are
+    then spread over all tasks and tokenised in parallel.
     """
-    ship_package(archives.sparkSession)
+    spark = archives.sparkSession
+    ship_package(spark)
     wanted = members.groupBy("drop_id").agg(F.collect_list("member_name").alias("members"))
     jobs = archives.select("drop_id", "payload").join(wanted, "drop_id")
-    return jobs.mapInPandas(_parse_members, PARSED_SCHEMA)
+    blocks = jobs.mapInPandas(_split_members, BLOCK_SCHEMA)
+    headers = blocks.where(F.col("block_no") < 0).select(
+        "drop_id",
+        "member_name",
+        F.lit(None).cast("bigint").alias("line_no"),
+        "header",
+        *[F.lit(None).cast("string").alias(c) for c in _FIELD_COLS],
+    )
+    data = blocks.where(F.col("block_no") >= 0).repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "drop_id", "member_name", "block_no"
+    )
+    lines = data.select("drop_id", "member_name", "first_line", "picks", "data").mapInPandas(
+        _tokenize_blocks, PARSED_SCHEMA
+    )
+    return headers.unionByName(lines)
 
 
 def typed_lines(parsed: DataFrame) -> DataFrame:

@@ -127,3 +127,45 @@ def test_csv_stream_loads_each_file_once(spark):
     write(f"{src}/2019/c.csv", "MktID,ItinID,\n15,1,\n")
     with pytest.raises(Exception):
         run()
+
+
+# archive member blocks --------------------------------------------------------------
+
+
+def _survey_text(n: int, newline: str, final_newline: bool) -> bytes:
+    """A made-up member: BOM, full header, quoted newlines and quotes, blank lines."""
+    picks = ['"ORD"', '"A\nB"', "X", '""', '"q""uote"', ""]
+    lines = []
+    for i in range(n):
+        values = [""] * len(MARKET_NAMES)
+        values[0], values[1], values[6] = str(i), str(i * 10), picks[i % len(picks)]
+        lines.append(",".join(values) + ",")
+        if i % 37 == 5:
+            lines.append("")
+    text = "\ufeff" + FULL_HEADER + newline + newline.join(lines) + (newline if final_newline else "")
+    return text.encode("utf-8")
+
+
+@pytest.mark.parametrize("block_bytes", [7, 64, 5000])
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+@pytest.mark.parametrize("final_newline", [True, False])
+def test_member_blocks_parse_like_the_whole_member(block_bytes, newline, final_newline):
+    import csv
+    import io
+
+    import pandas as pd
+
+    from skyroutes.sources import archives
+
+    raw = _survey_text(300, newline, final_newline)
+    rows = list(archives._member_blocks(1, "m.csv", io.BytesIO(raw), block_bytes))
+    lines = pd.concat(list(archives._tokenize_blocks(iter([pd.DataFrame(rows[1:])]))))
+    whole = list(csv.reader(io.StringIO(raw.decode("utf-8-sig"), newline="")))
+    first, data = whole[0], whole[1:]
+    assert rows[0]["header"] == [n for n in first if n]
+    assert list(lines["line_no"]) == list(range(1, len(data) + 1))
+    position = {c: i for i, c in enumerate(first) if c}
+    for (_, got), want in zip(lines.iterrows(), data):
+        for j, name in enumerate(MARKET_NAMES):
+            p = position[name]
+            assert got[f"f{j}"] == ((want[p] or None) if p < len(want) else None)
