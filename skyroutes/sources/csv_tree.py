@@ -5,12 +5,14 @@ reordered, lacks a column or adds one would silently shift values.  The
 reader here therefore works in two passes:
 
 1. Tasks open each file and read only its header line, giving one
-   ``(path, header)`` row per file.
-2. Files are grouped by header layout (the number of layouts is small: one per
-   distinct header, not per file) and each group is read with Spark's own CSV
-   source using a string schema in that header's order.  Columns are then
-   picked by name, so every layout lines up with the market schema, and cast
-   with ``try_cast`` so a bad value is flagged, never silently NULL.
+   ``(file, header)`` row per file, from which the position of every market
+   column in that file is computed.
+2. One scan of the whole tree with Spark's CSV source reads every line as
+   positional strings (Spark skips each file's header line, also when it
+   splits a file).  Each row joins its file's positions (a broadcast of one
+   row per file, behind a size check) and picks its market columns by them,
+   then casts them with ``try_cast`` so a bad value is flagged, never
+   silently NULL.
 
 Rules (as for archive members):
 
@@ -20,8 +22,8 @@ Rules (as for archive members):
   an empty field is NULL ('NA' stays text).
 * A file whose header lacks ItinID yields no rows.
 
-The driver sees only the list of file paths per layout, as Spark's own file
-listing does; rows never pass through it.
+Neither rows nor file lists pass through the driver; it learns only the
+widest header, to size the positional schema.
 """
 
 from __future__ import annotations
@@ -36,7 +38,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyroutes.schemas import MARKET_COLUMNS
-from skyroutes.session import ship_package
+from skyroutes.operators.joins import SizeBound
+from skyroutes.session import materialize, ship_package
 from skyroutes.sources.objects import _filesystem
 
 # Upper bound on the bytes read to find a header line.
@@ -44,14 +47,18 @@ HEADER_BYTES = 1 << 20
 
 
 def discover_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``*.csv`` file under ``root`` (any depth): (path, n_bytes).  Contents are not read."""
+    """Every ``*.csv`` file under ``root`` (any depth): (path, file_path, n_bytes).
+
+    ``path`` is the plain location; ``file_path`` is the URI form Spark's file
+    sources report in ``_metadata.file_path``.  Contents are not read.
+    """
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .load(root)
     )
-    return files.select("path", F.col("length").alias("n_bytes"))
+    return files.select("path", F.col("_metadata.file_path").alias("file_path"), F.col("length").alias("n_bytes"))
 
 
 def _local_path(path: str) -> str:
@@ -68,46 +75,13 @@ def _read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             text = head.decode("utf-8-sig", errors="replace")
             first = next(csv.reader(io.StringIO(text, newline="")), [])
             headers.append(list(first))
-        yield pd.DataFrame({"path": pdf["path"], "header": headers})
+        yield pd.DataFrame({"file_path": pdf["file_path"], "header": headers})
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
-    """(path, header) per file: the header fields as written, empty names included."""
+    """(file_path, header) per file: the header fields as written, empty names included."""
     ship_package(files.sparkSession)
-    return files.select("path").mapInPandas(_read_headers, "path string, header array<string>")
-
-
-def _layout_schema(header: list[str]) -> tuple[T.StructType, dict[str, str]]:
-    """A string schema in header order, and market column -> schema field for the columns present."""
-    fields, picks = [], {}
-    for i, name in enumerate(header):
-        field = f"_c{i}"
-        fields.append(T.StructField(field, T.StringType()))
-        if name and name not in picks:
-            picks[name] = field
-    # A final unnamed field catches the trailing comma every line carries.
-    fields.append(T.StructField(f"_c{len(header)}", T.StringType()))
-    return T.StructType(fields), picks
-
-
-def read_layout(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
-    """Files sharing one header layout as raw market columns (strings) plus source path."""
-    schema, picks = _layout_schema(header)
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-        .csv(paths)
-    )
-    cols = []
-    for name, _ in MARKET_COLUMNS:
-        if name in picks:
-            value = F.col(picks[name])
-            cols.append(F.when(value != "", value).alias(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
-    return raw.select(F.col("_metadata.file_path").alias("path"), *cols)
+    return files.select("path", "file_path").mapInPandas(_read_headers, "file_path string, header array<string>")
 
 
 def type_market_columns(raw: DataFrame, keep: list[str]) -> DataFrame:
@@ -127,16 +101,38 @@ def type_market_columns(raw: DataFrame, keep: list[str]) -> DataFrame:
 def scan_csv(spark: SparkSession, root: str) -> DataFrame:
     """Typed market rows of every CSV under ``root``, bound by header name.
 
-    Output: path, the market columns and ``bad_value``.  Files whose header
-    lacks ItinID are left out.
+    Output: path (as ``_metadata.file_path``), the market columns and
+    ``bad_value``.  Files whose header lacks ItinID are left out.
     """
-    headers = csv_headers(discover_csv(spark, root)).where(F.array_contains("header", "ItinID"))
-    layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
-    parts = [read_layout(spark, list(row["paths"]), list(row["header"])) for row in layouts]
-    if not parts:
+    headers = materialize(csv_headers(discover_csv(spark, root)), "csv-headers")
+    widest = headers.select(F.max(F.size("header"))).first()[0]
+    if widest is None:
         empty = T.StructType([T.StructField("path", T.StringType())] + [T.StructField(n, T.StringType()) for n, _ in MARKET_COLUMNS])
         return type_market_columns(spark.createDataFrame([], empty), ["path"])
-    raw = parts[0]
-    for part in parts[1:]:
-        raw = raw.unionByName(part)
-    return type_market_columns(raw, ["path"])
+    # 1-based position of each market column's first occurrence in the file's header; 0 when absent.
+    positions = headers.where(F.array_contains("header", "ItinID")).select(
+        F.col("file_path").alias("path"),
+        *[F.array_position("header", name).alias(f"_p_{name}") for name, _ in MARKET_COLUMNS],
+    )
+    # One extra field catches the trailing comma every line carries.
+    width = widest + 1
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    lines = (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("mode", "PERMISSIVE")
+        .option("encoding", "UTF-8")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .csv(root)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("fields"),
+        )
+    )
+    joined = lines.join(SizeBound(positions).broadcast(positions), "path")
+    cols = []
+    for name, _ in MARKET_COLUMNS:
+        value = F.try_element_at("fields", F.col(f"_p_{name}").cast("int"))
+        cols.append(F.when(F.col(f"_p_{name}") > 0, F.when(value != "", value)).alias(name))
+    return type_market_columns(joined.select("path", *cols), ["path"])
