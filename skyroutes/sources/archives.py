@@ -327,9 +327,8 @@ def parse_members(archives: DataFrame, members: DataFrame) -> DataFrame:
         "header",
         *[F.lit(None).cast("string").alias(c) for c in _FIELD_COLS],
     )
-    data = blocks.where(F.col("block_no") >= 0).repartition(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), "drop_id", "member_name", "block_no"
-    )
+    # Spread blocks by key only, so adaptive execution can merge small partitions.
+    data = blocks.where(F.col("block_no") >= 0).repartition("drop_id", "member_name", "block_no")
     lines = data.select("drop_id", "member_name", "first_line", "picks", "data").mapInPandas(
         _tokenize_blocks, PARSED_SCHEMA
     )
