@@ -6,12 +6,16 @@ with similarity ``t`` or more must share a column among their first
 only those columns enter the product.  The order puts n-grams that many
 documents share last, which keeps columns short.
 
-Within a column, pairs are dropped by bounds that never lose a true pair: the
-sizes must be close enough, and so must the counts of n-grams in each of 32
-hash classes.  What is left is verified by the exact overlap.  Long columns
+Pairs are dropped by bounds that never lose a true pair.  The sizes must be
+close enough, and so must the counts of n-grams in each of 32 hash classes.
+Then 2,048 bits per set, each the parity of one class, are compared: every
+n-gram that only one set has flips one bit, so the sets differ in at least as
+many n-grams as bits.  Long texts have more bits, folded to compare them with
+shorter ones.  What is left is verified by the exact overlap.  Long columns
 (a text with thousands of edited copies) first only compare neighbours; after
 those links are joined into components, the rest of the column is compared
-across components, so a group's pairs are not all written out.
+across components: the closest pairs first, then, between components that are
+still apart, all.  So a group's pairs are not all written out.
 """
 
 from __future__ import annotations
@@ -33,8 +37,10 @@ SIMILAR_PERCENT = 85
 #: An n-gram found in this many documents is common; the most common ones, up to MAX_COMMON, are ordered last.
 COMMON_COUNT, MAX_COMMON = 50, 1_000_000
 #: Columns up to this length compare all pairs at once; longer ones compare so many neighbours first.
-SHORT_COLUMN, NEIGHBOURS = 8, 3
-CLASSES = 32
+SHORT_COLUMN, NEIGHBOURS = 8, 1
+#: A set is first held against so many of its closest sets in each other component.
+CLOSEST = 2
+CLASSES, PARITY_BITS = 32, 2048
 _COUNTED_AT_ONCE = 4_000_000
 
 
@@ -58,6 +64,28 @@ def _set_id(ngrams: np.ndarray) -> int:
     return int(mix(np.array([ngrams.sum() + np.uint64(len(ngrams))], np.uint64)).view(np.int64)[0])
 
 
+def _classes(ngrams: np.ndarray) -> bytes:
+    """How many n-grams fall into each class, 255 at most."""
+    return np.minimum(np.bincount((ngrams >> np.uint64(59)).astype(np.int64), minlength=CLASSES), 255).astype(np.uint8).tobytes()
+
+
+def _parity(ngrams: np.ndarray, bits: int = PARITY_BITS) -> bytes:
+    counts = np.bincount((ngrams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def _fine_parity(ngrams: np.ndarray) -> bytes | None:
+    """Four bits or more per n-gram, for sets that are too large for ``PARITY_BITS``."""
+    bits = 1 << (4 * len(ngrams)).bit_length()
+    return _parity(ngrams, bits) if bits > 2 * PARITY_BITS else None
+
+
+def _differing(a: bytes, b: bytes) -> int:
+    """Bits that differ, once the longer value is folded to the length of the other."""
+    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
+
+
 def _common(sets: list[np.ndarray]) -> list[dict]:
     """N-grams that several of these documents have, with their number."""
     if not sets:
@@ -78,18 +106,18 @@ def _describe(size: int):
             found = _common(waiting)
             waiting.clear()
             return pa.RecordBatch.from_arrays(
-                [pa.nulls(1, id_type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([found], pa.list_(kinds))],
+                [pa.nulls(1, id_type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), *[pa.nulls(1, pa.binary())] * 3, pa.array([found], pa.list_(kinds))],
                 names,
             )
 
-        names = ["doc_id", "n_shingles", "set_id", "classes", "common"]
+        names = ["doc_id", "n_shingles", "set_id", "classes", "parity", "fine", "common"]
         id_type = None
         for part in slices(batches):
             id_type = part.column("doc_id").type
             sets = _ngram_sets(part, size)
-            counts = [np.minimum(np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=CLASSES), 255).astype(np.uint8).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_set_id, sets), pa.int64()), pa.array(counts), pa.nulls(len(sets), pa.list_(kinds))],
+                [part.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_set_id, sets), pa.int64()), pa.array(map(_classes, sets), pa.binary()),
+                 pa.array(map(_parity, sets), pa.binary()), pa.array(map(_fine_parity, sets), pa.binary()), pa.nulls(len(sets), pa.list_(kinds))],
                 names,
             )
             waiting += sets
@@ -128,45 +156,93 @@ def _prefixes(common, size: int, percent: int):
     return run
 
 
-def _possible(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs whose sizes and class counts allow the similarity; a lower bound on what they do not share decides."""
-    apart = np.abs(classes[a].astype(np.int16) - classes[b]).sum(axis=1, dtype=np.int64)
-    both = sizes[a] + sizes[b]
-    apart = np.maximum(apart, np.abs(sizes[a] - sizes[b]))
-    return (100 + percent) * apart <= (100 - percent) * both
+def _possible(apart: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets that differ in ``apart`` n-grams or more can still be similar enough."""
+    apart = np.maximum(apart, np.abs(size_a - size_b))
+    return (100 + percent) * apart <= (100 - percent) * (size_a + size_b)
+
 
+def _vectors(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
+    """One row of numbers for each binary value; all values have one length."""
+    values = column.to_pylist()
+    return np.frombuffer(b"".join(values), kind).reshape(len(values), -1)
 
-def _compare(percent: int, across: bool):
-    """Pairs of a column worth verifying; with ``across`` only those between components of long columns."""
+
+def _flipped(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+
+
+def _pair_batch(one: list[np.ndarray], two: list[np.ndarray]) -> pa.RecordBatch:
+    a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (one, two))
+    pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
+def _compare_near(percent: int):
+    """Pairs worth a closer look: all of a short column, neighbours in a long one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "ngram"):
             ngrams, ids, sizes = (table[c].to_numpy() for c in ("ngram", "set_id", "n_shingles"))
-            classes = np.frombuffer(b"".join(table["classes"].to_pylist()), np.uint8).reshape(-1, CLASSES)
-            opens = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1])) if len(ngrams) else np.zeros(0, np.int64)
-            lengths = np.diff(np.append(opens, len(ngrams)))
-            found = []
-            if across:
-                parts = table["component"].to_numpy()
-                for start, n in zip(opens.tolist(), lengths.tolist()):
-                    own = np.arange(start, start + n)
-                    names, counts = np.unique(parts[own], return_counts=True)
-                    for i in own[parts[own] != names[counts.argmax()]].tolist():
-                        other = own[parts[own] != parts[i]]
-                        mine = np.full(len(other), i)
-                        ok = _possible(mine, other, sizes, classes, percent)
-                        found.append((ids[mine[ok]], ids[other[ok]]))
-            else:
-                length = np.repeat(lengths, lengths)
-                for step in range(1, SHORT_COLUMN):
-                    a = np.arange(max(len(ngrams) - step, 0))
-                    a = a[(ngrams[a] == ngrams[a + step]) & ((length[a] <= SHORT_COLUMN) | (step <= NEIGHBOURS))]
-                    ok = _possible(a, a + step, sizes, classes, percent)
-                    found.append((ids[a[ok]], ids[a[ok] + step]))
-            one, two = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ([], [])))
-            pairs = np.unique(np.stack([np.minimum(one, two), np.maximum(one, two)], axis=1), axis=0)
-            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            classes = _vectors(table["classes"], np.uint8).astype(np.int16)
+            opens = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1])[: len(ngrams)])
+            length = np.repeat(*[np.diff(np.append(opens, len(ngrams)))] * 2)
+            one, two = [], []
+            for step in range(1, SHORT_COLUMN):
+                a = np.arange(max(len(ngrams) - step, 0))
+                a = a[(ngrams[a] == ngrams[a + step]) & ((length[a] <= SHORT_COLUMN) | (step <= NEIGHBOURS))]
+                apart = np.abs(classes[a] - classes[a + step]).sum(axis=1, dtype=np.int64)
+                a = a[_possible(apart, sizes[a], sizes[a + step], percent)]
+                one.append(ids[a])
+                two.append(ids[a + step])
+            yield _pair_batch(one, two)
+
+    return run
+
+
+def _closest(apart: np.ndarray, parts: np.ndarray, count: int) -> np.ndarray:
+    """Positions of the ``count`` smallest distances in each component."""
+    order = np.lexsort((apart, parts))
+    ranked = parts[order]
+    opens = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[: len(ranked)])
+    place = np.arange(len(ranked)) - np.repeat(opens, np.diff(np.append(opens, len(ranked))))
+    return order[place < count]
+
+
+def _compare_across(percent: int, count: int | None):
+    """Pairs worth verifying between the components of long columns: all, or the ``count`` closest of each set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "ngram"):
+            ngrams, ids, sizes, parts = (table[c].to_numpy() for c in ("ngram", "set_id", "n_shingles", "component"))
+            bits = _vectors(table["parity"], np.uint64)
+            opens = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1])[: len(ngrams)])
+            one, two = [], []
+            for own in np.split(np.arange(len(ngrams)), opens[1:]):
+                names, counts = np.unique(parts[own], return_counts=True)
+                for i in own[parts[own] != names[counts.argmax()]].tolist() if len(own) else ():
+                    other = own[parts[own] != parts[i]]
+                    apart = _flipped(bits[other], bits[i])
+                    near = _possible(apart, sizes[other], sizes[i], percent)
+                    other, apart = other[near], apart[near]
+                    if count:
+                        other = other[_closest(apart, parts[other], count)]
+                    one.append(np.full(len(other), ids[i]))
+                    two.append(ids[other])
+            yield _pair_batch(one, two)
+
+    return run
+
+
+def _keep_possible(percent: int):
+    """Drop the pairs whose parity bits rule the similarity out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            bits = (part.column(c).to_pylist() for c in ("parity_a", "parity_b"))
+            apart = np.array([_differing(a, b) for a, b in zip(*bits)], np.int64)
+            sizes = [part.column(c).to_numpy() for c in ("n_a", "n_b")]
+            yield part.select(["a", "b", "id_a", "id_b"]).filter(pa.array(_possible(apart, *sizes, percent)))
 
     return run
 
@@ -192,11 +268,12 @@ def _verify(size: int, percent: int):
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of sets that are similar, checked on one document of each."""
-    name = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    named = pairs.join(name.toDF("a", "id_a"), "a").join(name.toDF("b", "id_b"), "b")
-    texts = docs.select("doc_id", "text")
-    with_a = texts.toDF("id_a", "text_a").join(named, "id_a").drop("id_a")
-    both = texts.toDF("id_b", "text_b").join(with_a, "id_b").select("a", "b", "text_a", "text_b")
+    about = sets.select("set_id", "doc_id", "n_shingles", F.coalesce("fine", "parity"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    named = pairs.join(about.toDF("a", "id_a", "n_a", "parity_a"), "a").join(about.toDF("b", "id_b", "n_b", "parity_b"), "b")
+    named = materialize(named.mapInArrow(_keep_possible(percent), f"a long, b long, id_a {kind}, id_b {kind}"), "pairs")
+    sides = [docs.select(F.col("doc_id").alias(f"id_{x}"), F.col("text").alias(f"text_{x}")).join(named, f"id_{x}").select("a", "b", f"text_{x}") for x in "ab"]
+    both = sides[0].join(sides[1], ["a", "b"])
     return materialize(both.mapInArrow(_verify(size, percent), "a long, b long"), "links")
 
 
@@ -215,7 +292,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = NGRAM_WORDS, percent: int
     described = materialize(
         docs.select("doc_id", "text").mapInArrow(
             _describe(size),
-            f"doc_id {kind}, n_shingles long, set_id long, classes binary, common array<struct<ngram:long,n:long>>",
+            f"doc_id {kind}, n_shingles long, set_id long, classes binary, parity binary, fine binary, common array<struct<ngram:long,n:long>>",
         ),
         "ngram-sets",
     )
@@ -225,31 +302,34 @@ def near_duplicate_groups(docs: DataFrame, size: int = NGRAM_WORDS, percent: int
     )
     last = spark.sparkContext.broadcast(np.sort(common["ngram"].to_numpy().view(np.uint64)))
     sets = described.where("n_shingles is not null").drop("common")
-    filled = sets.where("n_shingles > 0")
+    example = F.min_by(F.struct("doc_id", "n_shingles", "classes", "parity", "fine"), "doc_id").alias("e")
+    distinct = materialize(sets.where("n_shingles > 0").groupBy("set_id").agg(example).select("set_id", "e.*"), "distinct-sets")
 
     entries = materialize(docs.select("text").mapInArrow(_prefixes(last, size, percent), "ngram long, set_id long"), "ngram-columns")
     shared = entries.groupBy("ngram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    rows = filled.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("classes").alias("classes"))
-    columns = materialize(entries.join(shared.select("ngram"), "ngram").distinct().join(rows, "set_id"), "shared-columns")
+    columns = materialize(entries.join(shared.select("ngram"), "ngram").distinct().join(distinct.select("set_id", "n_shingles", "classes"), "set_id"), "shared-columns")
 
-    near = columns.repartition("ngram").sortWithinPartitions("ngram", "set_id").mapInArrow(_compare(percent, False), "a long, b long")
-    links = _links(docs, filled, near.distinct(), size, percent)
+    near = columns.repartition("ngram").sortWithinPartitions("ngram", "set_id").mapInArrow(_compare_near(percent), "a long, b long")
+    links = _links(docs, distinct, near.distinct(), size, percent)
     parts = connected_components(links)
 
-    labelled = columns.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id")
-    )
-    open_columns = (
-        labelled.groupBy("ngram").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where((F.col("n") > SHORT_COLUMN) & (F.col("low") < F.col("high"))).select("ngram")
-    )
-    rest = (
-        labelled.join(open_columns, "ngram").repartition("ngram").sortWithinPartitions("ngram", "set_id")
-        .mapInArrow(_compare(percent, True), "a long, b long").distinct()
-    )
-    more = _links(docs, filled, rest, size, percent)
-    if more.limit(1).count():
-        parts = connected_components(links.union(more))
+    for count in (CLOSEST, None):
+        labelled = columns.drop("classes").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+            "component", F.coalesce("component", "set_id")
+        )
+        apart = (
+            labelled.groupBy("ngram").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .where((F.col("n") > SHORT_COLUMN) & (F.col("low") < F.col("high"))).select("ngram")
+        )
+        rest = (
+            labelled.join(apart, "ngram").join(distinct.select("set_id", "parity"), "set_id")
+            .repartition("ngram").sortWithinPartitions("ngram", "set_id")
+            .mapInArrow(_compare_across(percent, count), "a long, b long").distinct()
+        )
+        more = _links(docs, distinct, rest, size, percent)
+        if more.limit(1).count():
+            links = links.union(more)
+            parts = connected_components(links)
 
     group = F.coalesce("component", "set_id")
     joined = sets.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", group)
