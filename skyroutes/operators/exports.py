@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skyroutes.functions.columns import safe_object_name, shortest_decimal
 from skyroutes.operators.routes import RouteGraphs
@@ -193,13 +192,3 @@ def sectioned_fares(graphs: RouteGraphs) -> DataFrame:
         graph_object_name(F.col("year"), F.col("carrier"), F.col("n_nodes"), F.col("n_directed_edges"), "_fares.csv"),
     )
     return _sectioned(per, keys, node_text, edge_text)
-
-
-OBJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("year", T.LongType()),
-        T.StructField("carrier", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("body", T.StringType()),
-    ]
-)

@@ -46,7 +46,7 @@ def undirected_links(graphs: RouteGraphs, weighted: bool = False) -> DataFrame:
     return both.groupBy(*keys, "u", "v").agg(F.min("w").alias("w"))
 
 
-def connected_components(graphs: RouteGraphs, max_iterations: int = 10_000) -> DataFrame:
+def connected_components(graphs: RouteGraphs) -> DataFrame:
     """Each node's component, named by the smallest node index in it.
 
     Min-label propagation: every round a node takes the smallest label among
@@ -58,7 +58,7 @@ def connected_components(graphs: RouteGraphs, max_iterations: int = 10_000) -> D
     labels = checkpoint_small(
         graphs.nodes.select(*keys, "name", F.col("index").alias("node"), F.col("index").alias("label"))
     )
-    for _ in range(max_iterations):
+    while True:
         offers = (
             adj.join(labels.select(*keys, F.col("node").alias("u"), F.col("label").alias("offer")), [*keys, "u"])
             .groupBy(*keys, F.col("v").alias("node"))

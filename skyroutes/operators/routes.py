@@ -226,10 +226,6 @@ class RouteGraphs:
             rows = rows.where(F.col("Code").isin(list(self.scope.carriers)))
         return self.airline_bound.broadcast(rows.select("Code", "Description"))
 
-    @cached_property
-    def carrier_codes(self) -> DataFrame:
-        return self.carrier_rows.select(F.col("Code").alias("carrier")).distinct()
-
     @cached_property
     def attributes(self) -> DataFrame:
         return self.airport_bound.broadcast(airport_attributes(self.airports))

@@ -13,7 +13,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skyroutes.session import materialize
 from skyroutes.schemas import (
@@ -29,15 +28,6 @@ from skyroutes.sources import archives as arc
 from skyroutes.sources import landing
 from skyroutes.sources.tables import read_archives, read_table
 
-REJECTION_SCHEMA = T.StructType(
-    [
-        T.StructField("drop_id", T.LongType()),
-        T.StructField("member_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
 
 @dataclass
 class ArchiveLoad:
@@ -135,7 +125,7 @@ def load_archives(
     """
     load = ArchiveLoad(deliveries, periods if periods is not None else default_periods(spark))
     parsed = materialize(load.parsed)
-    rejected = load.rejections(parsed)
+    rejected = materialize(load.rejections(parsed), "rejections")
     # Keyed by delivery: loading a delivery again replaces its rejections instead of repeating them.
     (
         rejected.write.mode("overwrite")
@@ -143,6 +133,10 @@ def load_archives(
         .partitionBy("drop_id")
         .parquet(rejections_path)
     )
+    accepted = deliveries.select("drop_id").exceptAll(rejected.select("drop_id").distinct())
+    if landing.table_exists(spark, rejections_path):
+        earlier = spark.read.schema(rejected.schema).parquet(rejections_path).select("drop_id").distinct()
+        landing.empty_partitions(spark, materialize(earlier.join(accepted, "drop_id", "left_semi"), "cleared"), rejections_path, rejected.schema)
     # The merge reads the winners three times (keys, moved periods, rows); write them once.
     winners = materialize(load.winners(parsed))
     return landing.upsert_by_key(spark, winners, landing_path, LANDING_SCHEMA)

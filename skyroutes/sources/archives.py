@@ -25,7 +25,10 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,6 +39,9 @@ from pyspark.sql import types as T
 from skyroutes.schemas import MARKET_COLUMNS, MARKET_NAMES, SURVEY_QUARTERS, SURVEY_YEARS
 from skyroutes.session import ship_package
 
+# The csv module refuses fields over 128 KiB unless told otherwise.
+csv.field_size_limit((1 << 31) - 1)
+
 STATUS_OK = "ok"
 # Rows handed to pandas per chunk while tokenising a CSV block.
 CHUNK_ROWS = 50_000
@@ -65,7 +71,7 @@ def _readable_members(payload: bytes) -> list[zipfile.ZipInfo] | None:
             if archive.testzip() is not None:
                 return None
             return archive.infolist()
-    except Exception:
+    except (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError):
         return None
 
 
@@ -180,56 +186,38 @@ BLOCK_SCHEMA = T.StructType(
 )
 
 
-def _record_end(buf: bytes, start: int = 0) -> int:
-    """Index just past the last newline in ``buf`` that ends a CSV record, or -1.
-
-    A newline ends a record when the quotes before it (counted from the start
-    of ``buf``, which begins at a record boundary) are balanced.
-    """
-    pos = buf.rfind(b"\n", start)
-    while pos >= 0:
-        if buf.count(b'"', 0, pos) % 2 == 0:
-            return pos + 1
-        pos = buf.rfind(b"\n", start, pos)
-    return -1
-
-
-def _first_record_end(buf: bytes) -> int:
-    """Index just past the newline ending the first CSV record in ``buf``, or -1."""
-    pos = buf.find(b"\n")
-    while pos >= 0:
-        if buf.count(b'"', 0, pos) % 2 == 0:
-            return pos + 1
-        pos = buf.find(b"\n", pos + 1)
-    return -1
+# Lines without their end that leave no quoted field open: from a record's start, and inside a quoted field.
+# A quote opens a field only as its first character; elsewhere in an unquoted field it is plain text.
+_FIELDS = rb'(?:(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)(?:,|\Z))*+'
+_CLOSED_LINE = re.compile(_FIELDS)
+_CLOSING_LINE = re.compile(rb'(?:[^"]++|"")*+"[^,]*+(?:,|\Z)' + _FIELDS)
 
 
-def _count_records(block: bytes) -> int:
-    """CSV records in a block that starts at a record boundary (newlines outside quotes)."""
-    if b'"' in block:
-        n = sum(part.count(b"\n") for part in block.split(b'"')[::2])
-    else:
-        n = block.count(b"\n")
-    return n + (1 if block and not block.endswith(b"\n") else 0)
+def csv_records(stream) -> Iterator[bytes]:
+    """The CSV records of a byte stream with their line ends; a quote that never closes takes the rest."""
+    held: list[bytes] = []
+    for line in io.BufferedReader(stream):
+        if held or b'"' in line:
+            rule = _CLOSING_LINE if held else _CLOSED_LINE
+            held.append(line)
+            if not rule.fullmatch(line.rstrip(b"\r\n")):
+                continue
+            line = b"".join(held)
+            held = []
+        yield line
+    if held:
+        yield b"".join(held)
 
 
 def _member_blocks(drop_id: int, name: str, stream, block_bytes: int = BLOCK_BYTES) -> Iterator[dict]:
-    """The member's header row, then its data as blocks cut at record boundaries.
+    """The member's header row, then its data as blocks of whole records.
 
     Only decompression and cutting happen here; tokenising the blocks is left
     to other tasks.  Each block carries the line number of its first record.
+    Empty lines at the end are no data.
     """
-    buf = b""
-    while True:
-        end = _first_record_end(buf)
-        if end >= 0:
-            break
-        more = stream.read(block_bytes)
-        if not more:
-            end = len(buf)
-            break
-        buf += more
-    head = buf[:end].decode("utf-8-sig", errors="replace")
+    records = csv_records(stream)
+    head = next(records, b"").decode("utf-8-sig", errors="replace")
     first = next(csv.reader(io.StringIO(head, newline="")), [])
     header = _header_names(first)
     yield {"drop_id": drop_id, "member_name": name, "block_no": -1, "first_line": None, "header": header, "picks": None, "data": None}
@@ -240,25 +228,25 @@ def _member_blocks(drop_id: int, name: str, stream, block_bytes: int = BLOCK_BYT
         if col != "" and col not in position:
             position[col] = i
     picks = [position.get(col, -1) for col in MARKET_NAMES]
-    buf = buf[end:]
-    block_no, line = 0, 1
-
-    def block(data: bytes) -> dict:
-        return {"drop_id": drop_id, "member_name": name, "block_no": block_no, "first_line": line, "header": None, "picks": picks, "data": data}
-
-    while True:
-        more = stream.read(block_bytes)
-        if more:
-            buf += more
-        if len(buf) >= block_bytes or (not more and buf):
-            cut = _record_end(buf) if more else len(buf)
-            if cut > 0:
-                data, buf = buf[:cut], buf[cut:]
-                yield block(data)
-                block_no += 1
-                line += _count_records(data)
-        if not more and not buf:
-            return
+    block_no, line, size = 0, 1, 0
+    data: list[bytes] = []
+    empty: list[bytes] = []
+
+    def block() -> dict:
+        return {"drop_id": drop_id, "member_name": name, "block_no": block_no, "first_line": line, "header": None, "picks": picks, "data": b"".join(data)}
+
+    for record in records:
+        if not record.strip(b"\r\n"):
+            empty.append(record)
+            continue
+        data += [*empty, record]
+        size += len(record)
+        empty = []
+        if size >= block_bytes:
+            yield block()
+            block_no, line, size, data = block_no + 1, line + len(data), 0, []
+    if data:
+        yield block()
 
 
 def _split_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

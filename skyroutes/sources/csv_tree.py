@@ -40,11 +40,9 @@ from pyspark.sql import types as T
 from skyroutes.schemas import MARKET_COLUMNS
 from skyroutes.operators.joins import SizeBound
 from skyroutes.session import materialize, ship_package
+from skyroutes.sources.archives import csv_records
 from skyroutes.sources.objects import _filesystem
 
-# Upper bound on the bytes read to find a header line.
-HEADER_BYTES = 1 << 20
-
 
 def discover_csv(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.csv`` file under ``root`` (any depth): (path, file_path, n_bytes).
@@ -71,7 +69,7 @@ def _read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in pdf["path"]:
             fs, name = _filesystem(_local_path(path))
             with fs.open_input_stream(name) as stream:
-                head = stream.read(HEADER_BYTES)
+                head = next(csv_records(stream), b"")
             text = head.decode("utf-8-sig", errors="replace")
             first = next(csv.reader(io.StringIO(text, newline="")), [])
             headers.append(list(first))
@@ -122,6 +120,8 @@ def scan_csv(spark: SparkSession, root: str) -> DataFrame:
         .option("header", "true")
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("multiLine", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .csv(root)

@@ -9,12 +9,15 @@ again.  Every manifest row yields one status row.
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
 import urllib.request
 import uuid
+import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,14 @@ def archive_manifest(periods: DataFrame, base_url: str) -> DataFrame:
     )
 
 
+def _is_zip(fs, path: str) -> bool:
+    with fs.open_input_file(path) as written:
+        try:
+            return zipfile.is_zipfile(written)
+        except pa.ArrowInvalid:  # shorter than a ZIP's closing record
+            return False
+
+
 def _fetcher(root: str, timeout: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, base = _filesystem(root)
@@ -67,12 +78,23 @@ def _fetcher(root: str, timeout: float):
                             while chunk := response.read(CHUNK_BYTES):
                                 out.write(chunk)
                                 size += len(chunk)
-                    fs.move(temp, path)
-                    rows.append({**row, "http_status": code, "status": "fetched", "n_bytes": size})
+                        declared = response.headers.get("Content-Length")
+                    if declared is not None and int(declared) != size:
+                        status = "incomplete"
+                    else:
+                        status = "fetched" if _is_zip(fs, temp) else "not_zip"
+                    if status == "fetched":
+                        fs.move(temp, path)
+                    rows.append({**row, "http_status": code, "status": status, "n_bytes": size})
                 except urllib.error.HTTPError as err:
                     rows.append({**row, "http_status": err.code, "status": "http_error", "n_bytes": None})
+                except http.client.HTTPException:
+                    rows.append({**row, "http_status": None, "status": "incomplete", "n_bytes": None})
                 except (urllib.error.URLError, OSError, TimeoutError):
                     rows.append({**row, "http_status": None, "status": "no_response", "n_bytes": None})
+                finally:
+                    if fs.get_file_info(temp).type.name == "File":
+                        fs.delete_file(temp)
             frame = pd.DataFrame(rows, columns=["year", "quarter", "archive_name", "url", "path", "http_status", "status", "n_bytes"])
             frame["http_status"] = frame["http_status"].astype("Int32")
             frame["n_bytes"] = frame["n_bytes"].astype("Int64")
@@ -85,7 +107,8 @@ def fetch_archives(manifest: DataFrame, root: str, timeout: float = 120.0) -> Da
     """Download each manifest URL to ``root/<year>/<archive_name>``; one status row per archive.
 
     Status: 'fetched', 'present' (already there, not fetched again),
-    'http_error' (with the code) or 'no_response'.  Archives are spread over
+    'http_error' (with the code), 'incomplete' (fewer bytes than declared),
+    'not_zip' or 'no_response'; only 'fetched' leaves a file.  Archives are spread over
     the shuffle partitions by period, so downloads run in parallel tasks.
     """
     ship_package(manifest.sparkSession)
