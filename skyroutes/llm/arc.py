@@ -62,7 +62,7 @@ def arc_records(name: str, content: bytes) -> Iterator[tuple[dict, bytes]]:
     while line := stream.readline():
         if not line.strip():
             continue
-        values = dict(zip(fields, line.strip().rsplit(b" ", len(fields) - 1)))
+        values = dict(zip(fields, line.rstrip(b"\r\n").rsplit(b" ", len(fields) - 1)))
         length = int(values[b"Archive-length"])
         block = stream.read(length)
         if values[b"URL"].startswith(b"filedesc:"):
