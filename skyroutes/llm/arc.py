@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroutes.session import materialize, ship_package
+from skyroutes.llm.text import prepare_workers
+from skyroutes.session import materialize
 
 #: Equal payloads shorter than this stay responses of their own.
 MIN_REVISIT_BYTES = 100
@@ -111,7 +112,7 @@ def warc_records(name: str, content: bytes) -> Iterator[tuple[dict, bytes]]:
 
 def _read(spark: SparkSession, folder: str, parse, schema: str, with_payload: bool) -> DataFrame:
     """One row per record of the archives in ``folder``, each file read by one task in small batches."""
-    ship_package(spark)
+    prepare_workers(spark)
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

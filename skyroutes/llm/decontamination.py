@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyroutes.llm.text import NOT_ALPHANUMERIC, Spans, arrow_map, slices, split_spans, window_hashes
-from skyroutes.session import ship_package
+from skyroutes.llm.text import NOT_ALPHANUMERIC, Spans, arrow_map, prepare_workers, slices, split_spans, window_hashes
 
 WINDOW_WORDS = 13
 #: Item text that one pass over the documents looks for.
@@ -151,7 +150,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW_
     replaced.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     docs = docs.drop("n_words", "n_hit", "items", "contaminated", "spans")
     named = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text").distinct()
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyroutes.llm.text import arrow_map, mix, span_hashes, window_hashes
-from skyroutes.session import ship_package
+from skyroutes.llm.text import arrow_map, mix, prepare_workers, span_hashes, window_hashes
 
 #: About so many labelled documents are read for training, spread over the languages by their share.
 MAX_TRAINING_DOCUMENTS = 10_000
@@ -170,7 +169,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     docs = docs.drop("lang_pred", "score")
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    ship_package(spark)
+    prepare_workers(spark)
     sent = spark.sparkContext.broadcast(model)
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 

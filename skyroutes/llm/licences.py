@@ -15,8 +15,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skyroutes.llm.text import LOWER, NOT_ALPHANUMERIC, arrow_map
-from skyroutes.session import ship_package
+from skyroutes.llm.text import LOWER, NOT_ALPHANUMERIC, arrow_map, prepare_workers
 
 #: Notice phrases, as lower-case words, and the licence each one names.
 NOTICES = {
@@ -173,7 +172,7 @@ def scan_licences(docs: DataFrame, accepted: frozenset[str] = PERMISSIVE) -> Dat
     else 0.  Repeated rows each keep their own result; input columns named
     like a result are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kept = docs.drop(*_COLUMNS)
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
 

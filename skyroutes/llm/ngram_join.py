@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroutes.llm.components import connected_components
-from skyroutes.llm.text import WHITE_SPACE, mix, slices, split_spans, whole_groups
-from skyroutes.session import materialize, ship_package
+from skyroutes.llm.text import WHITE_SPACE, mix, prepare_workers, slices, split_spans, whole_groups
+from skyroutes.session import materialize
 
 NGRAM_WORDS = 4
 SIMILAR_PERCENT = 85
@@ -90,9 +90,11 @@ def _common(sets: list[np.ndarray]) -> list[dict]:
     """N-grams that several of these documents have, with their number."""
     if not sets:
         return []
-    values, counts = np.unique(np.concatenate(sets), return_counts=True)
-    often = counts > 2
-    return [{"ngram": v, "n": n} for v, n in zip(values[often].view(np.int64).tolist(), counts[often].tolist())]
+    values = np.concatenate(sets)
+    values.sort()
+    often = np.unique(values[2:][values[2:] == values[:-2]])
+    counts = np.searchsorted(values, often, "right") - np.searchsorted(values, often)
+    return [{"ngram": v, "n": n} for v, n in zip(often.view(np.int64).tolist(), counts.tolist())]
 
 
 def _describe(size: int):
@@ -287,7 +289,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = NGRAM_WORDS, percent: int
     keeps one row per repeat.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = materialize(
         docs.select("doc_id", "text").mapInArrow(

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyroutes.llm.text import slices
-from skyroutes.session import materialize, ship_package
+from skyroutes.llm.text import prepare_workers, slices
+from skyroutes.session import materialize
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -99,7 +99,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKEN
     ``tokenizer`` is the path of a definition file on the calling machine.  A
     null or empty text is one piece holding only the end token.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -199,7 +199,7 @@ def pack_sequences(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces:
     other from 0 without gaps.  Repeated rows are pieces of their own, ties are
     broken by content, and an empty input gives an empty result.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     rest = materialize(pieces, "pieces")
     count = rest.count()
     done: list[DataFrame] = []

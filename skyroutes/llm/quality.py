@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyroutes.llm.text import LINE_FEED, WHITE_SPACE, Spans, arrow_map, mix, per_text, repeated, slices, split_spans, within_text
-from skyroutes.session import ship_package
+from skyroutes.llm.text import LINE_FEED, WHITE_SPACE, Spans, arrow_map, mix, per_text, prepare_workers, repeated, slices, split_spans, within_text
 
 BUCKETS = 1 << 16
 #: At most about this many trusted documents are counted.
@@ -77,7 +76,7 @@ def fit_ngram_ratio(docs: DataFrame, trusted_ids: DataFrame, max_trusted: int =
     Without any trusted text the ratio is zero everywhere and nothing is
     dropped by it.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
     known = ids.count()
     if not known:
@@ -128,7 +127,7 @@ def judge_quality(docs: DataFrame, model: NgramRatio, min_ratio: float = MIN_RAT
     alike, each on its own.  Input columns named like a measure are replaced.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     ratio = spark.sparkContext.broadcast(model.by_bucket)
     names = [c.split()[0] for c in _MEASURES.split(", ")]
     kept = docs.drop(*names, "base_failed", "kept")

@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyroutes.llm.text import WHITE_SPACE, arrow_map, range_hashes, repeated, split_spans, whole_groups, window_hashes
-from skyroutes.session import materialize, ship_package
+from skyroutes.llm.text import WHITE_SPACE, arrow_map, prepare_workers, range_hashes, repeated, split_spans, whole_groups, window_hashes
+from skyroutes.session import materialize
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 12
@@ -239,7 +239,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
     columns named like a result are replaced.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     docs = docs.drop("kept_text", "n_words", "n_removed", "key", "found", "wanted")
     placed = docs.withColumn("key", F.xxhash64(*docs.columns)).repartition("key")
     found = materialize(

@@ -13,9 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from skyroutes.session import ship_package
 
 #: Texts are worked on in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+#: Size of the Arrow batches that Spark hands to a task.  Spark, the task and its result each hold one or two.
+BATCH_BYTES = 8 << 20
 _CHUNK = 1 << 20
 _STEP = 0x9E3779B97F4A7C15  # odd, so its powers can be divided out again
 _UNSTEP = pow(_STEP, -1, 1 << 64)
@@ -32,6 +37,17 @@ _BYTE_HASH = np.random.default_rng(20_231).integers(1, 1 << 63, 256, dtype=np.ui
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks and hand them texts in small batches.
+
+    Sets ``spark.sql.execution.arrow.maxBytesPerBatch`` for the session: at
+    Spark's 64 MB, batches of long texts take most of an executor's memory
+    outside the heap.
+    """
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{BATCH_BYTES}b")
+
+
 def _power_tables(n: int) -> list[np.ndarray]:
     if len(_powers[0]) < n:
         for k, step in enumerate((_STEP, _UNSTEP)):
