@@ -16,6 +16,7 @@ from skyroutes.operators.routes import (
     DEFAULT_SCOPE,
     GraphScope,
     RouteGraphs,
+    market_records,
     resolved_airports,
 )
 from skyroutes.operators.joins import broadcast_if_small
@@ -27,6 +28,13 @@ def build_graphs(spark: SparkSession, folder: str, scope: GraphScope = DEFAULT_S
     return RouteGraphs.from_tables(SurveyTables.load(spark, folder), scope)
 
 
+def existing_graphs(spark: SparkSession, folder: str, scope: GraphScope = DEFAULT_SCOPE) -> RouteGraphs:
+    """Which graphs the records give, without summarising routes: has ``active`` and ``labels`` only."""
+    tables = SurveyTables.load(spark, folder)
+    found = market_records(tables.market, scope).select(*scope.keys).distinct()
+    return RouteGraphs.from_summary(found, tables.airports, tables.airlines, scope)
+
+
 def route_graph_edges(spark: SparkSession, folder: str, scope: GraphScope = DEFAULT_SCOPE) -> DataFrame:
     """The indexed route network of each graph: one row per kept link, truncated mean miles."""
     return build_graphs(spark, folder, scope).edge_rows()
@@ -51,13 +59,13 @@ def graph_nodes(spark: SparkSession, folder: str, scope: GraphScope = DEFAULT_SC
 
 def active_carriers(spark: SparkSession, folder: str, scope: GraphScope = DEFAULT_SCOPE) -> DataFrame:
     """Which graphs exist: selected carriers in the dimension with a record in the year."""
-    graphs = build_graphs(spark, folder, scope)
+    graphs = existing_graphs(spark, folder, scope)
     return graphs.active.select("year", F.col("carrier").alias("operating_airline_code"))
 
 
 def graph_label(spark: SparkSession, folder: str, scope: GraphScope = DEFAULT_SCOPE) -> DataFrame:
     """Each graph's airline name: the greatest description of its carrier code."""
-    return build_graphs(spark, folder, scope).labels
+    return existing_graphs(spark, folder, scope).labels
 
 
 def endpoint_airports(spark: SparkSession, folder: str, scope: GraphScope = DEFAULT_SCOPE) -> DataFrame:
@@ -215,6 +223,7 @@ __all__ = [
     "edge_lines",
     "endpoint_airports",
     "enrich_links",
+    "existing_graphs",
     "fare_per_mile_by_route",
     "graph_counts",
     "graph_document",
