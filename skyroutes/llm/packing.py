@@ -56,11 +56,16 @@ class WordIds(dict):
     def _encode(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _stem(self, word: bytes) -> bytes:
+        """``word`` without the dots and commas at its end, or all of it if they belong to a longer run of punctuation."""
+        stem = word.rstrip(b".,") if self.detach else word
+        return stem if stem == word or stem.decode()[-1:].isalnum() else word
+
     def learn(self, words: set[bytes]) -> None:
         """Look up words that are not known yet; plain letter words go to the tokenizer together."""
         if len(self) > _CACHED_WORDS:
             self.clear()
-        stems = {w: w.rstrip(b".,") if self.detach else w for w in words if w not in self}
+        stems = {w: self._stem(w) for w in words if w not in self}
         letters = [s for s in {*stems.values()} - self.keys() if s.decode().isalpha()]
         for at in range(0, len(letters), 1000):
             some = letters[at : at + 1000]
