@@ -17,6 +17,8 @@ from skyroutes.session import materialize
 
 #: Documents whose language is less certain than this are rejected.
 MIN_LANGUAGE_SCORE = 0.5
+#: Near duplicates share this much of their word n-grams.
+DUPLICATE_WORDS, DUPLICATE_PERCENT = 5, 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id, once."""
-    groups = ngram_join.near_duplicate_groups(docs)
+    groups = ngram_join.near_duplicate_groups(docs, size=DUPLICATE_WORDS, percent=DUPLICATE_PERCENT)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
