@@ -28,10 +28,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id, once."""
-    groups = ngram_join.near_duplicate_groups(docs, size=DUPLICATE_WORDS, percent=DUPLICATE_PERCENT)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Of each group of near duplicates keep the document with the smallest id, once.
+
+    Rows are told apart by a hash of all their columns, so documents without an
+    id, or with one that others have too, are grouped by their own text.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64(*(F.struct(F.col(c).isNull(), c) for c in docs.columns)))
+    groups = ngram_join.near_duplicate_groups(
+        keyed.select(F.col("row_key").alias("doc_id"), "text"), size=DUPLICATE_WORDS, percent=DUPLICATE_PERCENT
+    )
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct().join(keyed.select("row_key", "doc_id").distinct(), "row_key")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
