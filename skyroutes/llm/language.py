@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from skyroutes.llm.text import arrow_map, mix, prepare_workers, span_hashes, window_hashes
 
-#: About so many labelled documents are read for training, spread over the languages by their share.
+#: About so many labelled documents are read for training; each language has an equal quota, and what one leaves over goes to the others.
 MAX_TRAINING_DOCUMENTS = 10_000
-#: Most frequent words kept, and most frequent n-grams of each length.
+#: Words kept, and n-grams of each length; those come first that are most frequent within any one language.
 MAX_WORDS, MAX_NGRAMS = 100_000, 20_000
 NGRAM_SIZES = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
@@ -70,32 +70,50 @@ def _table(rows: list, languages: list[str], size: int) -> tuple[np.ndarray, np.
     return hashes[order], (logs - logs.mean(axis=1, keepdims=True))[order].astype(np.float32)
 
 
-def _top_grams(counts: DataFrame, limit: int) -> list:
-    """The most frequent strings with their counts by language; no more than ``limit`` reach the driver."""
-    total = counts.groupBy("gram").agg(
-        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.sum("n").alias("total")
+def _shares(counts: dict[str, int], limit: int) -> dict[str, float]:
+    """The share of each language's documents to read, so that all have the same quota and ``limit`` in total."""
+    shares = {}
+    for done, (name, n) in enumerate(sorted(counts.items(), key=lambda x: x[1])):
+        quota = min(n, limit / (len(counts) - done))
+        shares[name], limit = quota / n, limit - quota
+    return shares
+
+
+def _by_language(values: dict[str, float]) -> Column:
+    """The value of the row's language."""
+    return F.element_at(F.create_map(*(F.lit(x) for name, value in values.items() for x in (name, float(value)))), F.col("lang"))
+
+
+def _top_grams(counts: DataFrame, sizes: dict[str, int], limit: int) -> list:
+    """The strings most frequent within any language, with their counts by language; no more than ``limit`` reach the driver."""
+    top = counts.groupBy("gram").agg(
+        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.max(F.col("n") / _by_language(sizes)).alias("top")
     )
-    return total.orderBy(F.desc("total"), "gram").limit(limit).collect()
+    return top.orderBy(F.desc("top"), "gram").limit(limit).collect()
 
 
 def fit_language_model(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn word and n-gram frequencies from ``text`` and ``lang``.
 
     Rows without a language teach nothing.  Of more than ``max_documents``
-    rows an even share is taken by a hash of the text.
+    rows each language gives the same number, or all it has, by a hash of the text.
     """
     rows = labelled.where("lang is not null and text is not null").select("text", "lang")
     known = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(known)
-    share = min(1.0, max_documents / max(1, sum(known.values())))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    if not languages:
+        return LanguageModel([], {})
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < _by_language(_shares(known, max_documents)) * (1 << 40))
     words = (
         sample.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), r'(\p{L}+)', 1)")).alias("gram"))
         .groupBy("gram", "lang")
         .agg(F.count("*").alias("n"))
         .persist()
     )
-    tables = {0: _table(_top_grams(words, MAX_WORDS), languages, 0)}
+    sizes = {r.lang: r.n for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    if not sizes:
+        sizes = dict.fromkeys(languages, 1)
+    tables = {0: _table(_top_grams(words, sizes, MAX_WORDS), languages, 0)}
     for size in NGRAM_SIZES:
         grams = F.expr(f"transform(sequence(1, length(gram) - {size - 1}), i -> substring(gram, i, {size}))")
         counted = (
@@ -104,7 +122,7 @@ def fit_language_model(labelled: DataFrame, max_documents: int = MAX_TRAINING_DO
             .groupBy("gram", "lang")
             .agg(F.sum("n").alias("n"))
         )
-        tables[size] = _table(_top_grams(counted, MAX_NGRAMS), languages, size)
+        tables[size] = _table(_top_grams(counted, sizes, MAX_NGRAMS), languages, size)
     words.unpersist()
     return LanguageModel(languages, tables)
 
