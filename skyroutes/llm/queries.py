@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroutes.llm import decontamination, language, licences, ngram_join, packing, pii, quality, substrings
+from skyroutes.llm import decontamination, fill_in_middle, language, licences, ngram_join, packing, pii, quality, substrings
 
 #: Notice phrases reported by word position in ``licence_notices``.
 REPORTED_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
@@ -100,3 +100,17 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages that occur elsewhere are removed."""
     found = substrings.remove_repeated_passages(_documents(spark, folder, "doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for infilling, as lengths and digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(_documents(spark, folder, "doc_id", "text"))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )

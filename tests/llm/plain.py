@@ -99,3 +99,17 @@ def pieces(text: str | None, tokenizer, size: int = 4096) -> list[tuple]:
     ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     cuts = [ids[k : k + size] for k in range(0, len(ids), size)]
     return [(i, i * size, len(c), zlib.crc32(b"".join(x.to_bytes(4, "little") for x in c))) for i, c in enumerate(cuts)]
+
+
+def infilling(doc_id: int, text: str | None) -> tuple:
+    text = text or ""
+    units = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)
+    digest = hashlib.sha256(f"42:{doc_id}".encode()).hexdigest()
+    a, b, c, d = (int(digest[k : k + 8], 16) for k in (0, 8, 16, 24))
+    low, high = sorted((a % (len(units) + 1), b % (len(units) + 1)))
+    prefix, middle, suffix = ("".join(x) for x in (units[:low], units[low:high], units[high:]))
+    if not text or re.search("<[PSM]>", text) or c % 100 >= 50:
+        return len(units), "plain", None, None, sha(text), sha(text)
+    form = "spm" if d % 100 < 80 else "psm"
+    output = f"<S>{suffix}<P>{prefix}<M>{middle}" if form == "spm" else f"<P>{prefix}<S>{suffix}<M>{middle}"
+    return len(units), form, len(prefix), len(middle), sha(output), sha(text)
