@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroutes.llm import decontamination, fill_in_middle, language, licences, ngram_join, packing, pii, quality, substrings
+from skyroutes.llm import collocations, decontamination, fill_in_middle, language, licences, ngram_join, packing, pii, quality, substrings
 
 #: Notice phrases reported by word position in ``licence_notices``.
 REPORTED_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
@@ -114,3 +114,8 @@ def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restore_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language."""
+    return collocations.mine_collocations(_documents(spark, folder, "lang", "text"))

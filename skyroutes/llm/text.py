@@ -158,15 +158,15 @@ def split_spans(texts: pa.Array, separators: bytes, fold_case: bool = False) ->
     return Spans(data, bounds, starts, ends, span_hashes(data, starts, ends, table), first)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``SLICE_BYTES`` of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with about ``size`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, bounds = text_buffers(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            end = max(int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, "right")) - 1, at + 1)
+            end = max(int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1, at + 1)
             yield batch.slice(at, end - at)
             at = end
 

@@ -113,3 +113,24 @@ def infilling(doc_id: int, text: str | None) -> tuple:
     form = "spm" if d % 100 < 80 else "psm"
     output = f"<S>{suffix}<P>{prefix}<M>{middle}" if form == "spm" else f"<P>{prefix}<S>{suffix}<M>{middle}"
     return len(units), form, len(prefix), len(middle), sha(output), sha(text)
+
+
+def collocations(docs: list[tuple[str | None, str | None]], least: int = 30, limit: int = 2000) -> list[tuple]:
+    counts: dict[str, Counter] = {}
+    for lang, text in docs:
+        found = counts.setdefault(lang or "und", Counter())
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(FOLD)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            found.update(tuple(words[i : i + n]) for n in range(1, 5) for i in range(len(words) - n + 1))
+    out = []
+    for lang, f in counts.items():
+        total = sum(n for p, n in f.items() if len(p) == 1)
+        frequent = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        inside = {q[i : i + n] for q, b in frequent.items() for n in range(2, len(q)) for i in range(len(q) - n + 1) if 100 * b >= 80 * f[q[i : i + n]]}
+        rows = []
+        for p, a in frequent.items():
+            if p not in inside:
+                score, _, left, right = min((2_000_000 * a // (f[p[:k]] + f[p[k:]]), k, f[p[:k]], f[p[k:]]) for k in range(1, len(p)))
+                rows.append((-score, -a, " ".join(p).encode(), left, right))
+        out += [(lang, i + 1, p.decode(), -a, left, right, total, -s) for i, (s, a, p, left, right) in enumerate(sorted(rows)[:limit])]
+    return sorted(out)
