@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroutes.llm import collocations, decontamination, fill_in_middle, language, licences, ngram_join, packing, pii, quality, substrings
+from skyroutes.llm import collocations, decontamination, fill_in_middle, language, licences, ngram_join, packing, pii, quality, substrings, vector_duplicates
 
 #: Notice phrases reported by word position in ``licence_notices``.
 REPORTED_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
@@ -119,3 +119,8 @@ def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest phrases of two to four words in each language."""
     return collocations.mine_collocations(_documents(spark, folder, "lang", "text"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups among all embeddings with a cosine of 0.95 or more, whatever their labels."""
+    return vector_duplicates.link_vectors(spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding"))
