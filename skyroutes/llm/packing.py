@@ -11,6 +11,7 @@ again in fewer partitions.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -36,6 +37,7 @@ _CACHED_WORDS = 1_000_000
 
 _PIECES = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+_PUNCTUATION = string.punctuation.encode()
 
 
 class WordIds(dict):
@@ -51,33 +53,39 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         folds = self._encode("ABCxyz") == self._encode("abcXYZ")
         self.fold = _LOWER if folds else None
-        self.detach = self._encode("ab.") == self._encode("ab") + self._encode(".")
+        ends = [*string.punctuation, ".***", '").']
+        self.detach = all(self._encode(f"ab{end}") == self._encode("ab") + self._encode(end) for end in ends)
 
     def _encode(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _stem(self, word: bytes) -> bytes:
-        """``word`` without the dots and commas at its end, or all of it if they belong to a longer run of punctuation."""
-        stem = word.rstrip(b".,") if self.detach else word
-        return stem if stem == word or stem.decode()[-1:].isalnum() else word
+        """``word`` without the punctuation after its last letter or digit, if the tokenizer cuts there anyway."""
+        stem = word.rstrip(_PUNCTUATION) if self.detach else word
+        if len(stem) == len(word) or stem[-1:].isalnum() or (stem[-1:] > b"\x7f" and stem.decode()[-1].isalnum()):
+            return stem
+        return word
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """Look up words of letters only, which the tokenizer numbers as they come."""
+        found = self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False)
+        ids, word = np.array(found.ids, "<u4").tobytes(), np.array(found.word_ids)
+        cuts = [0, *(4 * (np.flatnonzero(np.diff(word)) + 1)).tolist(), len(ids)]
+        if len(cuts) == len(words) + 1:
+            self.update(zip(words, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
 
     def learn(self, words: set[bytes]) -> None:
         """Look up words that are not known yet; plain letter words go to the tokenizer together."""
         if len(self) > _CACHED_WORDS:
             self.clear()
         stems = {w: self._stem(w) for w in words if w not in self}
-        letters = [s for s in {*stems.values()} - self.keys() if s.decode().isalpha()]
+        letters = [s for s in {*stems.values()} if s not in self and s.decode().isalpha()]
         for at in range(0, len(letters), 1000):
-            some = letters[at : at + 1000]
-            found = self.tokenizer.encode(b" ".join(some).decode(), add_special_tokens=False)
-            ids, word = np.array(found.ids, "<u4"), np.array(found.word_ids)
-            cuts = np.flatnonzero(np.diff(word)) + 1
-            if len(cuts) + 1 == len(some):
-                self.update(zip(some, (part.tobytes() for part in np.split(ids, cuts))))
+            self._learn_letters(letters[at : at + 1000])
         for word, stem in stems.items():
             if stem not in self:
                 self[stem] = self._encode(stem.decode())
-            if word != stem:
+            if len(word) > len(stem):
                 end = word[len(stem) :]
                 if end not in self:
                     self[end] = self._encode(end.decode())
@@ -191,7 +199,7 @@ def _pack_group(rows: pd.DataFrame, size: int, keep_all: bool, mark: int) -> pd.
     certified = len(used) == sequences_needed(lengths, size)
     group = int(rows["part"].iloc[0])
     return rows.assign(
-        sequence_id=((mark << 20) + group << 24) + bins,
+        sequence_id=(mark << 58) + (group << 24) + bins,
         offset=offset,
         settled=keep_all or certified | (used[bins] >= size * (1 - FULL_ENOUGH)),
     )
