@@ -12,6 +12,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,17 +55,17 @@ def _word_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return span_hashes(codes, starts, ends, _characters()[1])
 
 
-def _table(rows: list, languages: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+def _table(rows: pa.Table, languages: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the counted strings in order, with log frequency by language less its mean."""
-    if not rows:
+    if not rows.num_rows:
         return np.zeros(0, np.uint64), np.zeros((0, len(languages)), np.float32)
-    codes, starts, ends, _ = _letter_runs([r.gram for r in rows])
+    codes, starts, ends, _ = _letter_runs(rows["gram"].to_pylist())
     hashes = _word_hashes(codes, starts, ends) if not size else window_hashes(_characters()[1][codes], size)[starts]
-    counts = np.full((len(rows), len(languages)), 0.5)
-    at = {name: i for i, name in enumerate(languages)}
-    for i, row in enumerate(rows):
-        for name, n in row.by_lang.items():
-            counts[i, at[name]] += n
+    counts = np.full((rows.num_rows, len(languages)), 0.5)
+    by_lang = rows["by_lang"].combine_chunks()
+    row = np.repeat(np.arange(rows.num_rows), pc.list_value_length(by_lang).to_numpy())
+    entries = by_lang.flatten()
+    counts[row, pc.index_in(entries.field("lang"), pa.array(languages)).to_numpy()] += entries.field("n").to_numpy()
     logs = np.log(counts / counts.sum(axis=0))
     order = np.argsort(hashes)
     return hashes[order], (logs - logs.mean(axis=1, keepdims=True))[order].astype(np.float32)
@@ -84,12 +85,12 @@ def _by_language(values: dict[str, float]) -> Column:
     return F.element_at(F.create_map(*(F.lit(x) for name, value in values.items() for x in (name, float(value)))), F.col("lang"))
 
 
-def _top_grams(counts: DataFrame, sizes: dict[str, int], limit: int) -> list:
+def _top_grams(counts: DataFrame, sizes: dict[str, int], limit: int) -> pa.Table:
     """The strings most frequent within any language, with their counts by language; no more than ``limit`` reach the driver."""
     top = counts.groupBy("gram").agg(
-        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.max(F.col("n") / _by_language(sizes)).alias("top")
+        F.collect_list(F.struct("lang", "n")).alias("by_lang"), F.max(F.col("n") / _by_language(sizes)).alias("top")
     )
-    return top.orderBy(F.desc("top"), "gram").limit(limit).collect()
+    return top.orderBy(F.desc("top"), "gram").limit(limit).select("gram", "by_lang").toArrow()
 
 
 def fit_language_model(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> LanguageModel:

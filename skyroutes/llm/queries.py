@@ -38,6 +38,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *(F.expr(f"bigint(size(filter(strict_spans, s -> s.kind = '{kind}')))").alias(f"n_{kind}") for kind in pii.KINDS),
         F.sha2(_span_list("strict_spans"), 256).alias("base_sha256"),
         _span_list("spans").alias("spans"),
+        F.expr("bigint(size(filter(spans, s -> s.kind = 'secret')))").alias("n_secret"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
