@@ -1,16 +1,14 @@
 """Quality rules: repetition checks and a trusted-against-raw n-gram likelihood ratio.
 
-Every document gets the mean log-likelihood ratio of its hashed word n-grams
-under two multinomials: one over trusted texts, one over the whole corpus.  A
-document whose text reads much less like the trusted texts than like the
-corpus at large scores far below zero and is dropped.  The decision is a fixed
-threshold, so a rerun decides alike.
-
-Both multinomials count every document.  The number of buckets grows with the
-corpus, so that as many n-grams share one in a large corpus as in a small one
-and the threshold means the same.  The most frequent buckets are broadcast; if
-there are more, the rest stay in a table that the documents' n-grams are joined
-with.
+Every document gets the mean log-likelihood ratio of its hashed four-byte
+n-grams under two multinomials: one over trusted texts, one over the whole
+corpus.  A document whose text reads much less like the trusted texts than like
+the corpus at large scores far below zero and is dropped.  The decision is a
+fixed threshold, so a rerun decides alike.
+
+Both multinomials count every document.  Short n-grams of bytes soon repeat, so
+the same number of buckets serves a corpus of any size: it stays sparsely
+filled, and the threshold means the same.
 """
 
 from __future__ import annotations
@@ -23,118 +21,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyroutes.llm.text import LINE_FEED, WHITE_SPACE, Spans, arrow_map, mix, per_text, prepare_workers, repeated, slices, split_spans, within_text
-from skyroutes.session import materialize
+from skyroutes.llm.text import LINE_FEED, LOWER, WHITE_SPACE, arrow_map, mix, per_text, prepare_workers, repeated, slices, split_spans, text_buffers, within_text
 
-#: One bucket for so many bytes of text, and at least so many buckets.
-BYTES_PER_BUCKET, MIN_BUCKETS = 36, 1 << 16
-#: At most so many buckets are broadcast, and at most so many ids of trusted documents.
+NGRAM_BYTES = 4
+BUCKETS = 1 << 20
+#: At most so many ids of trusted documents are broadcast; more are joined by a shuffle.
 MAX_BROADCAST = 1 << 21
-_COUNTED_AT_ONCE = 4_000_000
 #: Mean log ratio per n-gram below which a document is dropped.
-MIN_RATIO = -0.25
+MIN_RATIO = -0.7
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 
-_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double, rare_share double"
+_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
 
 
-@dataclass(frozen=True)
-class NgramRatio:
-    """Log-likelihood ratio of each n-gram bucket, trusted texts over the whole corpus."""
+def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text and bucket of every n-gram, with A-Z in lower case."""
+    data, bounds = text_buffers(texts)
+    values = np.frombuffer(LOWER, np.uint8)[data].astype(np.uint64)
+    count = max(len(values) - NGRAM_BYTES + 1, 0)
+    grams = np.zeros(count, np.uint64)
+    for k in range(NGRAM_BYTES):
+        grams |= values[k : k + count] << np.uint64(8 * k)
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:count]
+    inside = np.arange(count) + NGRAM_BYTES <= bounds[1:][row]
+    return row[inside], (mix(grams[inside]) % np.uint64(BUCKETS)).astype(np.int64)
 
-    buckets: int
-    common: np.ndarray  # the broadcast buckets, in order
-    ratios: np.ndarray  # their ratios
-    unseen: float  # the ratio of a bucket without any n-gram
-    has_rest: bool = False  # whether there are more buckets than those
 
-    def split(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ratio of each bucket, and whether it is not among the broadcast ones."""
-        if not len(self.common):
-            return np.full(len(found), self.unseen), np.ones(len(found), bool)
-        at = np.minimum(np.searchsorted(self.common, found), len(self.common) - 1)
-        known = self.common[at] == found
-        return np.where(known, self.ratios[at], self.unseen), ~known
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(BUCKETS, np.int64)
+    for part in slices(batches):
+        counts += np.bincount(_ngrams(part.column("text"))[1], minlength=BUCKETS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
 
-@dataclass(frozen=True)
-class FittedRatio:
-    """The broadcast part of the ratios, and a table of ``bucket`` and ``ratio`` with the others if there are any."""
-
-    common: NgramRatio
-    rest: DataFrame | None = None
-
-
-def _buckets(words: Spans, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text and bucket of every word and every pair of neighbouring words."""
-    row = words.row
-    starts, pairs = words.windows(2)
-    hashes = np.concatenate([words.hashes, mix(pairs)])
-    return np.concatenate([row, row[starts]]), (hashes % np.uint64(buckets)).astype(np.int64)
-
-
-def _count_buckets(buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-
-        def counted() -> pa.RecordBatch:
-            used, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
-            waiting.clear()
-            return pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts)], ["bucket", "n"])
-
-        for part in slices(batches):
-            waiting.append(_buckets(split_spans(part.column("text"), WHITE_SPACE), buckets)[1])
-            if sum(map(len, waiting)) > _COUNTED_AT_ONCE:
-                yield counted()
-        yield counted()
-
-    return run
-
-
-def fit_ngram_ratio(docs: DataFrame, trusted_ids: DataFrame, max_broadcast: int = MAX_BROADCAST) -> FittedRatio:
+def fit_ngram_ratio(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     """Fit both multinomials: raw over all of ``docs``, trusted over all those named by ``trusted_ids``.
 
+    Returns the log-likelihood ratio of each bucket, trusted over raw.
     ``trusted_ids`` has a column ``doc_id``.  One is added to the count of
-    every bucket.  Without any trusted text the ratio is zero everywhere and
-    nothing is dropped by it.
+    every used bucket.  Without any trusted text the ratio is zero everywhere
+    and nothing is dropped by it.
     """
     prepare_workers(docs.sparkSession)
     ids = trusted_ids.select("doc_id").where("doc_id is not null").distinct()
     known = ids.count()
     if not known:
-        return FittedRatio(NgramRatio(MIN_BUCKETS, np.zeros(0, np.int64), np.zeros(0), 0.0))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(MIN_BUCKETS, size // BYTES_PER_BUCKET)
-    trusted = docs.join(F.broadcast(ids) if known <= max_broadcast else ids, "doc_id", "left_semi")
-    raw, good = (d.select("text").mapInArrow(_count_buckets(buckets), "bucket long, n long") for d in (docs, trusted))
+        return np.zeros(BUCKETS)
+    trusted = docs.join(F.broadcast(ids) if known <= MAX_BROADCAST else ids, "doc_id", "left_semi")
+    raw, good = (d.select("text").mapInArrow(_count_buckets, "bucket long, n long") for d in (docs, trusted))
     both = raw.withColumn("good", F.lit(0).cast("long")).union(good.select("bucket", F.lit(0).cast("long"), "n"))
-    counts = materialize(both.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("good").alias("good")), "ngram-counts")
-
-    level = F.floor(F.log2("n")).alias("level")
-    levels = counts.groupBy(level).agg(F.count("*").alias("used"), F.sum("n").alias("n"), F.sum("good").alias("good")).orderBy(F.desc("level")).collect()
-    unseen = float(np.log((sum(r.n for r in levels) + buckets) / (sum(r.good for r in levels) + buckets)))
-    fitting = np.cumsum([r.used for r in levels]) <= max_broadcast
-    least = 1 << min((r.level for r, fits in zip(levels, fitting) if fits), default=62)
-    ratios = counts.select("bucket", "n", (F.log(F.col("good") + 1) - F.log(F.col("n") + 1) + unseen).alias("ratio"))
-    common = ratios.where(F.col("n") >= least).select("bucket", "ratio").toArrow()
-    order = np.argsort(common["bucket"].to_numpy())
-    broadcast = NgramRatio(buckets, common["bucket"].to_numpy()[order], common["ratio"].to_numpy()[order], unseen, not all(fitting))
-    return FittedRatio(broadcast, ratios.where(F.col("n") < least).select("bucket", "ratio") if broadcast.has_rest else None)
-
-
-def _rare_buckets(part: pa.RecordBatch, model: NgramRatio) -> pa.RecordBatch:
-    """The buckets of each text that are not broadcast, with their number."""
-    rows, found = _buckets(split_spans(part.column("text"), WHITE_SPACE), model.buckets)
-    rare = model.split(found)[1]
-    pairs, n = np.unique(rows[rare] * model.buckets + found[rare], return_counts=True)
-    return pa.RecordBatch.from_arrays(
-        [part.column("text_key").take(pa.array(pairs // model.buckets)), pa.array(pairs % model.buckets), pa.array(n)], ["text_key", "bucket", "n"]
-    )
+    counts = both.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).toArrow()
+    n, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    n[counts["bucket"].to_numpy()], good[counts["bucket"].to_numpy()] = counts["n"].to_numpy(), counts["good"].to_numpy()
+    if not good.any():
+        return np.zeros(BUCKETS)
+    return np.log(good + 1) - np.log(good.sum() + counts.num_rows) - np.log(n + 1) + np.log(n.sum() + counts.num_rows)
 
 
-def _measures(part: pa.RecordBatch, model: NgramRatio) -> list[np.ndarray]:
+def _measures(part: pa.RecordBatch, ratios: np.ndarray) -> list[np.ndarray]:
     words = split_spans(part.column("text"), WHITE_SPACE)
     lines = split_spans(part.column("text"), LINE_FEED)
     data, n = words.data, len(words.first) - 1
@@ -152,23 +99,19 @@ def _measures(part: pa.RecordBatch, model: NgramRatio) -> list[np.ndarray]:
     in_repeat = np.zeros(len(words.hashes), bool)
     for k in range(3):
         in_repeat[twice + k] = True
-    rows, buckets = _buckets(words, model.buckets)
-    grams = np.maximum(np.bincount(rows, minlength=n), 1)
-    ratios, rare = model.split(buckets)
-    rare &= model.has_rest
+    rows, buckets = _ngrams(part.column("text"))
     return [
         words.counts,
         per_text(inside & ((data & 0xC0) != 0x80), words.bounds),
         per_text(symbol, words.bounds),
         np.bincount(line_row, minlength=n) - np.bincount(kept_rows, minlength=n),
         per_text(in_repeat, words.first),
-        np.bincount(rows, weights=np.where(rare, 0.0, ratios), minlength=n) / grams,
-        np.bincount(rows, weights=rare, minlength=n) / grams,
+        np.bincount(rows, weights=ratios[buckets], minlength=n) / np.maximum(np.bincount(rows, minlength=n), 1),
     ]
 
 
-def judge_quality(docs: DataFrame, model: FittedRatio, min_ratio: float = MIN_RATIO) -> DataFrame:
-    """``docs`` with its measures, ``base_failed`` and the verdict ``kept``.
+def judge_quality(docs: DataFrame, ratios: np.ndarray, min_ratio: float = MIN_RATIO) -> DataFrame:
+    """``docs`` with its measures, ``base_failed`` and the verdict ``kept``; ``ratios`` comes from :func:`fit_ngram_ratio`.
 
     Words are runs outside ASCII white space.  ``n_dup_lines`` counts lines
     with a word that equal an earlier line; ``n_repeat_words`` counts words in
@@ -178,7 +121,7 @@ def judge_quality(docs: DataFrame, model: FittedRatio, min_ratio: float = MIN_RA
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    sent = spark.sparkContext.broadcast(model.common)
+    sent = spark.sparkContext.broadcast(ratios)
     names = [c.split()[0] for c in _MEASURES.split(", ")]
     kept = docs.drop(*names, "base_failed", "kept")
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
@@ -192,16 +135,4 @@ def judge_quality(docs: DataFrame, model: FittedRatio, min_ratio: float = MIN_RA
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     measured = kept.mapInArrow(arrow_map(measure), f"{types}, {_MEASURES}")
-    if model.rest is not None:
-        key = F.xxhash64("text").alias("text_key")
-        rare = docs.select(key, "text").mapInArrow(arrow_map(lambda part: _rare_buckets(part, sent.value)), "text_key long, bucket long, n long")
-        mean = F.sum(F.col("n") * F.coalesce("ratio", F.lit(model.common.unseen))) / F.sum("n")
-        means = rare.join(model.rest, "bucket", "left").groupBy("text_key").agg(mean.alias("rare_ratio"))
-        measured = measured.withColumn("text_key", key).join(means, "text_key", "left").withColumn(
-            "log_ratio", F.col("log_ratio") + F.col("rare_share") * F.coalesce("rare_ratio", F.lit(0.0))
-        )
-    return (
-        measured.select(*kept.columns, *names[:-1])
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.col("log_ratio") >= min_ratio))
-    )
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("log_ratio") >= min_ratio))
