@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroutes.operators import graph_algorithms, network, quality, sketches
+from skyroutes.operators import graph_algorithms, network, passengers, quality, sketches
 from skyroutes.operators.routes import ALL_GRAPHS, DEFAULT_SCOPE, GraphScope
 from skyroutes.plans.graphs import build_graphs
 from skyroutes.schemas import DEFAULT_CARRIERS
@@ -130,3 +130,16 @@ def minimum_spanning_forest(spark: SparkSession, folder: str, scope: GraphScope
 def route_shortest_miles(spark: SparkSession, folder: str, scope: GraphScope = DEFAULT_SCOPE) -> DataFrame:
     """Shortest miles and fewest links between every connected airport pair of each graph."""
     return graph_algorithms.shortest_miles(build_graphs(spark, folder, scope))
+
+
+# passengers and fares --------------------------------------------------------------
+
+
+def city_pair_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly fares of every city pair, with its largest and its cheapest carrier."""
+    return passengers.city_pair_fares(read_table(spark, folder, "market_data"), read_table(spark, folder, "airport_codes"))
+
+
+def connecting_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each carrier's passengers connect, by airport and year."""
+    return passengers.connecting_airports(read_table(spark, folder, "market_data"))

@@ -91,7 +91,10 @@ class ArchiveLoad:
         lines = arc.typed_lines(parsed)
         bad_lines = lines.where(F.col("bad_value") | F.col("MktID").isNull()).select(
             "drop_id", "member_name", "line_no",
-            F.when(F.col("bad_value"), F.lit("bad_value")).otherwise(F.lit("no_mktid")).alias("reason"),
+            F.when(F.col("unclosed"), F.lit("unclosed_quote"))
+            .when(F.col("bad_value"), F.lit("bad_value"))
+            .otherwise(F.lit("no_mktid"))
+            .alias("reason"),
         )
         out = parts[0]
         for part in parts[1:] + [bad_members, no_itinid, bad_lines]:
@@ -242,12 +245,12 @@ def upsert_market_by_mktid(spark: SparkSession, folder: str) -> DataFrame:
     return landing.upsert_by_key(spark, source, path, MARKET_SCHEMA, key="MktID", order=())
 
 
-def extract_archives(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Extract loadable CSV members of usable default-period deliveries into one folder per year."""
+def extract_archives(spark: SparkSession, folder: str, root: str | None = None, periods: DataFrame | None = None) -> DataFrame:
+    """Extract loadable CSV members of usable deliveries into one folder per year; by default those of the default periods."""
     from skyroutes.sources.extract import extract_members
 
     target = root or f"{new_work_folder(spark, 'extract')}/data"
-    load = ArchiveLoad(read_archives(spark, folder), default_periods(spark))
+    load = ArchiveLoad(read_archives(spark, folder), default_periods(spark) if periods is None else periods)
     written = extract_members(load.deliveries, load.usable, load.members, target)
     return materialize(written)
 
@@ -264,3 +267,27 @@ def load_extracted_csv(spark: SparkSession, folder: str, root: str | None = None
     target = root or f"{new_work_folder(spark, 'extract')}/data"
     extract_archives(spark, folder, target)
     return scan_csv(spark, target)
+
+
+def extracted_csv_stream(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:
+    """Extract the archives in two deliveries and stream the files into a landing table, each file once.
+
+    The stream stops after each delivery and resumes from its checkpoint.
+    Files with a changed header are reported beside the table.
+    """
+    from skyroutes.streaming.csv_files import read_loaded_rows, start_load_by_header
+
+    root = new_work_folder(spark, "csv-stream")
+    half = len(SURVEY_YEARS) // 2
+    for years in (SURVEY_YEARS[:half], SURVEY_YEARS[half:]):
+        extract_archives(spark, folder, f"{root}/data", arc.requested_periods(spark, years))
+        start_load_by_header(spark, f"{root}/data", f"{root}/market", f"{root}/checkpoint", files_per_batch).awaitTermination()
+    return read_loaded_rows(spark, f"{root}/market")
+
+
+def archive_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Market records that a period's newer delivery adds, drops or changes against the one before."""
+    from skyroutes.operators.revisions import compare_deliveries
+
+    load = ArchiveLoad(read_archives(spark, folder), default_periods(spark))
+    return compare_deliveries(load.usable, arc.typed_lines(load.parsed))

@@ -47,6 +47,10 @@ STATUS_OK = "ok"
 CHUNK_ROWS = 50_000
 # Bytes of decompressed CSV per block; blocks are tokenised in parallel tasks.
 BLOCK_BYTES = 8 << 20
+# A quoted field that is still open after so many bytes is taken as unclosed.
+MAX_RECORD_BYTES = 4 << 20
+# Numbers of rows that are no blocks: a member's header, and a record whose quote never closes.
+HEADER_ROW, UNCLOSED_ROW = -1, -2
 
 
 def requested_periods(spark, years=SURVEY_YEARS, quarters=SURVEY_QUARTERS) -> DataFrame:
@@ -166,7 +170,9 @@ PARSED_SCHEMA = T.StructType(
         T.StructField("header", T.ArrayType(T.StringType())),
     ]
     + [T.StructField(c, T.StringType()) for c in _FIELD_COLS]
+    + [T.StructField("unclosed", T.BooleanType())]
 )
+_LINE_SCHEMA = T.StructType(PARSED_SCHEMA.fields[:-1])
 
 
 def _header_names(row: list[str]) -> list[str]:
@@ -193,20 +199,49 @@ _CLOSED_LINE = re.compile(_FIELDS)
 _CLOSING_LINE = re.compile(rb'(?:[^"]++|"")*+"[^,]*+(?:,|\Z)' + _FIELDS)
 
 
+# A line of fields that are either quoted from end to end or hold no quote at all.
+_CLEAN_LINE = re.compile(rb'(?:(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,|\Z))*+')
+
+
+class UnclosedRecord(bytes):
+    """Lines from one whose quoted field never closes up to the next whole record."""
+
+
+def _width(record: bytes) -> int:
+    return len(next(csv.reader(io.StringIO(record.decode("utf-8", errors="replace"), newline="")), []))
+
+
 def csv_records(stream) -> Iterator[bytes]:
-    """The CSV records of a byte stream with their line ends; a quote that never closes takes the rest."""
+    """The CSV records of a byte stream with their line ends.
+
+    A quoted field may hold line ends.  It counts as never closed, and is given
+    as an :class:`UnclosedRecord`, if a line follows that is a clean record by
+    itself, with as many fields as the first record; reading goes on there.
+    The same happens at the end of the stream and after
+    :data:`MAX_RECORD_BYTES`, so memory stays bounded.
+    """
     held: list[bytes] = []
+    size, width = 0, None
     for line in io.BufferedReader(stream):
+        bare = line.rstrip(b"\r\n")
+        if held and width and _CLEAN_LINE.fullmatch(bare) and _width(bare) == width:
+            yield UnclosedRecord(b"".join(held))
+            held, size = [], 0
         if held or b'"' in line:
             rule = _CLOSING_LINE if held else _CLOSED_LINE
             held.append(line)
-            if not rule.fullmatch(line.rstrip(b"\r\n")):
+            size += len(line)
+            if not rule.fullmatch(bare):
+                if size > MAX_RECORD_BYTES:
+                    yield UnclosedRecord(b"".join(held))
+                    held, size = [], 0
                 continue
             line = b"".join(held)
-            held = []
+            held, size = [], 0
+        width = width or _width(line)
         yield line
     if held:
-        yield b"".join(held)
+        yield UnclosedRecord(b"".join(held))
 
 
 def _member_blocks(drop_id: int, name: str, stream, block_bytes: int = BLOCK_BYTES) -> Iterator[dict]:
@@ -214,13 +249,14 @@ def _member_blocks(drop_id: int, name: str, stream, block_bytes: int = BLOCK_BYT
 
     Only decompression and cutting happen here; tokenising the blocks is left
     to other tasks.  Each block carries the line number of its first record.
-    Empty lines at the end are no data.
+    A record whose quote never closes is a row of its own with its line number
+    and no data.  Empty lines at the end are no data.
     """
     records = csv_records(stream)
     head = next(records, b"").decode("utf-8-sig", errors="replace")
     first = next(csv.reader(io.StringIO(head, newline="")), [])
     header = _header_names(first)
-    yield {"drop_id": drop_id, "member_name": name, "block_no": -1, "first_line": None, "header": header, "picks": None, "data": None}
+    yield {"drop_id": drop_id, "member_name": name, "block_no": HEADER_ROW, "first_line": None, "header": header, "picks": None, "data": None}
     if "ItinID" not in header:
         return
     position = {}
@@ -239,6 +275,14 @@ def _member_blocks(drop_id: int, name: str, stream, block_bytes: int = BLOCK_BYT
         if not record.strip(b"\r\n"):
             empty.append(record)
             continue
+        if isinstance(record, UnclosedRecord):
+            data += empty
+            if data:
+                yield block()
+            line, size, data, empty = line + len(data), 0, [], []
+            yield block() | {"block_no": UNCLOSED_ROW, "picks": None, "data": None}
+            block_no, line = block_no + 1, line + 1
+            continue
         data += [*empty, record]
         size += len(record)
         empty = []
@@ -301,30 +345,36 @@ def parse_members(archives: DataFrame, members: DataFrame) -> DataFrame:
     Two stages, so one large archive does not hold its whole parse in one
     task: a task per delivery decompresses each member and cuts it into
     blocks of about :data:`BLOCK_BYTES` at record boundaries; the blocks are
-    then spread over all tasks and tokenised in parallel.
+    then spread over all tasks and tokenised in parallel.  A record whose quote
+    never closes has a line number, no fields, and ``unclosed`` set.
     """
     spark = archives.sparkSession
     ship_package(spark)
     wanted = members.groupBy("drop_id").agg(F.collect_list("member_name").alias("members"))
     jobs = archives.select("drop_id", "payload").join(wanted, "drop_id")
-    blocks = jobs.mapInPandas(_split_members, BLOCK_SCHEMA)
+    return parse_blocks(jobs.mapInPandas(_split_members, BLOCK_SCHEMA))
+
+
+def parse_blocks(blocks: DataFrame) -> DataFrame:
+    """Header rows and raw data rows of CSV files cut at record boundaries; see :func:`parse_members`."""
     headers = blocks.where(F.col("block_no") < 0).select(
         "drop_id",
         "member_name",
-        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("first_line").alias("line_no"),
         "header",
         *[F.lit(None).cast("string").alias(c) for c in _FIELD_COLS],
+        (F.col("block_no") == UNCLOSED_ROW).alias("unclosed"),
     )
     # Spread blocks by key only, so adaptive execution can merge small partitions.
     data = blocks.where(F.col("block_no") >= 0).repartition("drop_id", "member_name", "block_no")
     lines = data.select("drop_id", "member_name", "first_line", "picks", "data").mapInPandas(
-        _tokenize_blocks, PARSED_SCHEMA
+        _tokenize_blocks, _LINE_SCHEMA
     )
-    return headers.unionByName(lines)
+    return headers.unionByName(lines.withColumn("unclosed", F.lit(False)))
 
 
 def typed_lines(parsed: DataFrame) -> DataFrame:
-    """Data rows cast to market types, with a ``bad_value`` flag per line."""
+    """Data rows cast to market types, with flags for lines with a bad value, of which some are ``unclosed``."""
     lines = parsed.where(F.col("line_no").isNotNull())
     typed, bad = [], []
     for (name, kind), raw in zip(MARKET_COLUMNS, _FIELD_COLS):
@@ -332,10 +382,10 @@ def typed_lines(parsed: DataFrame) -> DataFrame:
         typed.append(value.alias(name))
         if kind != "string":
             bad.append(F.col(raw).isNotNull() & value.isNull())
-    failed = F.lit(False)
+    failed = F.col("unclosed")
     for flag in bad:
         failed = failed | flag
-    return lines.select("drop_id", "member_name", "line_no", *typed, failed.alias("bad_value"))
+    return lines.select("drop_id", "member_name", "line_no", *typed, failed.alias("bad_value"), "unclosed")
 
 
 def member_headers(parsed: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 from skyroutes.schemas import MARKET_COLUMNS
 from skyroutes.operators.joins import SizeBound
 from skyroutes.session import materialize, ship_package
-from skyroutes.sources.archives import csv_records
+from skyroutes.sources.archives import BLOCK_SCHEMA, _member_blocks, csv_records, parse_blocks
 from skyroutes.sources.objects import _filesystem
 
 
@@ -82,6 +82,26 @@ def csv_headers(files: DataFrame) -> DataFrame:
     return files.select("path", "file_path").mapInPandas(_read_headers, "file_path string, header array<string>")
 
 
+def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for path in pdf["path"]:
+            fs, name = _filesystem(_local_path(path))
+            with fs.open_input_stream(name) as stream:
+                for row in _member_blocks(0, path, stream):
+                    yield pd.DataFrame([row])
+
+
+def parse_csv_files(files: DataFrame) -> DataFrame:
+    """Header rows and raw data rows of the CSV files in ``path``, each bound by its own header.
+
+    One task per file cuts it into blocks of whole records, and the blocks are
+    parsed by all tasks.  The output is that of archive members, with the path
+    as ``member_name``.
+    """
+    ship_package(files.sparkSession)
+    return parse_blocks(files.select("path").repartition("path").mapInPandas(_split_files, BLOCK_SCHEMA))
+
+
 def type_market_columns(raw: DataFrame, keep: list[str]) -> DataFrame:
     """Raw string market columns cast to their types, with ``bad_value`` when a cast fails."""
     typed, bad = [], []

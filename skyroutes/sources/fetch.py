@@ -14,10 +14,10 @@ import urllib.error
 import urllib.request
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +43,13 @@ def archive_manifest(periods: DataFrame, base_url: str) -> DataFrame:
     )
 
 
-def _is_zip(fs, path: str) -> bool:
+def _is_whole_zip(fs, path: str) -> bool:
+    """Whether every member can be unpacked and passes its checksum."""
     with fs.open_input_file(path) as written:
         try:
-            return zipfile.is_zipfile(written)
-        except pa.ArrowInvalid:  # shorter than a ZIP's closing record
+            with zipfile.ZipFile(written) as archive:
+                return archive.testzip() is None
+        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError):
             return False
 
 
@@ -82,7 +84,7 @@ def _fetcher(root: str, timeout: float):
                     if declared is not None and int(declared) != size:
                         status = "incomplete"
                     else:
-                        status = "fetched" if _is_zip(fs, temp) else "not_zip"
+                        status = "fetched" if _is_whole_zip(fs, temp) else "not_zip"
                     if status == "fetched":
                         fs.move(temp, path)
                     rows.append({**row, "http_status": code, "status": status, "n_bytes": size})

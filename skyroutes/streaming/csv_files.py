@@ -7,21 +7,26 @@ is repeated in full on the next start.  Removing or moving consumed files is
 opt-in (``clean_source``) and happens only after the batch that read them has
 committed.
 
-A stream needs one fixed schema, so every file must carry the full market
-header in table order (with the survey's trailing comma).  A file with a
-changed header fails the stream instead of shifting values into the wrong
-columns; read such files with :func:`skyroutes.sources.csv_tree.scan_csv`.
+There are two loads.  :func:`start_csv_load` reads with Spark's CSV source, which
+needs one fixed schema: every file must carry the full market header in table
+order (with the survey's trailing comma), and a changed header fails the stream.
+:func:`start_load_by_header` streams the names of new files and binds each file
+by its own header, so columns may come in any order; a file with a missing,
+additional or repeated column is reported while the others load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from skyroutes.schemas import MARKET_COLUMNS, MARKET_NAMES, PERIOD_COLUMNS
-from skyroutes.sources.csv_tree import type_market_columns
+from skyroutes.operators.joins import broadcast_if_small
+from skyroutes.schemas import MARKET_COLUMNS, MARKET_NAMES, MARKET_SCHEMA, PERIOD_COLUMNS
+from skyroutes.session import materialize
+from skyroutes.sources.archives import member_headers, typed_lines
+from skyroutes.sources.csv_tree import parse_csv_files, type_market_columns
 
 # The header every streamed file must have: market columns, then the empty name of the trailing comma.
 STREAM_CSV_SCHEMA = T.StructType(
@@ -92,3 +97,53 @@ def start_csv_load(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def start_load_by_header(spark: SparkSession, root: str, table_path: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Append the rows of ``*.csv`` files under ``root`` that are not loaded yet, each file bound by its own header.
+
+    Runs as ``availableNow``.  The stream carries file names only; a batch
+    parses its files and writes three tables partitioned by ``load_batch``,
+    replacing what an earlier attempt at the same batch wrote:
+
+    * ``table_path``: the rows, with no merging of repeated ones;
+    * ``<table_path>_files``: every file with its header and whether it was
+      ``accepted``, which takes each market column exactly once and no other;
+    * ``<table_path>_rejected``: lines of accepted files with a value that
+      fails its cast or a quote that never closes.
+    """
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+    )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id).cast("bigint").alias("load_batch")
+        parsed = materialize(parse_csv_files(batch.select("path")), "csv-files")
+        expected = F.array(*[F.lit(name) for name in sorted(MARKET_NAMES)])
+        files = member_headers(parsed).select(
+            F.col("member_name").alias("path"), "header", (F.sort_array("header") == expected).alias("accepted"), number
+        )
+        _replace_batch(files, f"{table_path}_files", ["load_batch"])
+        accepted = broadcast_if_small(files.where("accepted").select(F.col("path").alias("member_name")))
+        lines = typed_lines(parsed).join(accepted, "member_name", "left_semi")
+        _replace_batch(lines.where("not bad_value").select(*MARKET_NAMES, number), table_path, ["load_batch"])
+        _replace_batch(lines.where("bad_value").select(F.col("member_name").alias("path"), "line_no", "unclosed", number), f"{table_path}_rejected", ["load_batch"])
+
+    return (
+        reader.load(root)
+        .select("path")
+        .writeStream.foreachBatch(commit)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def read_loaded_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The market rows that :func:`start_load_by_header` has loaded so far."""
+    return spark.read.schema(MARKET_SCHEMA).parquet(table_path).select(*MARKET_NAMES)

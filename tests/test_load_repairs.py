@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import http.client
 import io
 import zipfile
@@ -10,6 +11,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import types as T
 
+from skyroutes.plans import ingest
+from skyroutes.plans.refresh import STORE_SCHEMA
 from skyroutes.sources import archives, fetch, landing
 from skyroutes.sources.csv_tree import scan_csv
 
@@ -31,9 +34,42 @@ def test_long_fields_open_quotes_and_empty_last_lines():
     blocks = list(archives._member_blocks(1, "m.csv", io.BytesIO(text.encode()), 1 << 20))
     rows = next(archives._tokenize_blocks([pd.DataFrame(blocks[1:])]))
     assert rows["line_no"].tolist() == [1, 2, 3, 4]
-    open_quote = f'ItinID,Origin\n1,"never closed\n' + "2,b\n" * 50_000
-    blocks = list(archives._member_blocks(1, "m.csv", io.BytesIO(open_quote.encode()), 1 << 10))
-    assert len(next(archives._tokenize_blocks([pd.DataFrame(blocks[1:])]))) == 1
+
+
+def _lines(text: str, block_bytes: int = 1 << 10) -> tuple[dict[int, list], list[int]]:
+    """Fields of each data line by number, and the numbers of lines whose quote never closes."""
+    blocks = list(archives._member_blocks(1, "m.csv", io.BytesIO(text.encode()), block_bytes))[1:]
+    whole = [b for b in blocks if b["block_no"] != archives.UNCLOSED_ROW]
+    rows = pd.concat([pd.DataFrame(), *(archives._tokenize_blocks([pd.DataFrame(whole)]) if whole else [])])
+    fields = {int(n): [o, d] for n, o, d in zip(rows["line_no"], rows["f6"], rows["f9"])} if len(rows) else {}
+    return fields, [b["first_line"] for b in blocks if b["block_no"] == archives.UNCLOSED_ROW]
+
+
+def test_only_the_line_with_an_unclosed_quote_is_lost():
+    # Made-up lines; the quote opens in the same column as the next line's first quoted field.
+    good = '2,"b","c",\n'
+    fields, unclosed = _lines('ItinID,Origin,Dest,\n1,"a","x",\n7,"never closed,x,\n' + good * 3_000 + '8,"two\nlines","y",\n9,p,"open at the end,\n')
+    assert unclosed == [2, 3_004]
+    assert fields == {1: ["a", "x"], **{i: ["b", "c"] for i in range(3, 3_003)}, 3_003: ["two\nlines", "y"]}
+    assert _lines('ItinID,Origin,Dest\n1,"a,b\n\n2,c,d\n') == ({2: ["c", "d"]}, [1])
+
+
+def test_an_open_field_is_held_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(archives, "MAX_RECORD_BYTES", 1_000)
+    fields, unclosed = _lines('ItinID,Origin,Dest\n1,"a\n' + "no record\n" * 150 + "2,c,d\n")
+    assert fields[max(fields)] == ["c", "d"]
+    assert unclosed == [1]
+
+
+def test_unclosed_quotes_are_reported(spark):
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as file:
+        file.writestr("a.csv", 'ItinID,MktID,Origin,\n1,11,"AAA,\n2,21,"BBB",\n3,x,"CCC",\n')
+    when = datetime.datetime(2020, 1, 1)
+    rows = [(1, "a.zip", "", 2015, 1, when, 200, out.getvalue())]
+    load = ingest.ArchiveLoad(spark.createDataFrame(rows, STORE_SCHEMA), None)
+    assert [r.MktID for r in load.winners(load.parsed).collect()] == [21]
+    assert sorted((r.line_no, r.reason) for r in load.rejections(load.parsed).collect()) == [(1, "unclosed_quote"), (3, "bad_value")]
 
 
 def test_extracted_csv_keeps_quoted_quotes_commas_and_newlines(spark, tmp_path):
