@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroutes.operators import graph_algorithms, network, passengers, quality, sketches
+from skyroutes.operators import fares, graph_algorithms, network, passengers, quality, sketches
 from skyroutes.operators.routes import ALL_GRAPHS, DEFAULT_SCOPE, GraphScope
 from skyroutes.plans.graphs import build_graphs
 from skyroutes.schemas import DEFAULT_CARRIERS
@@ -143,3 +143,23 @@ def city_pair_fares(spark: SparkSession, folder: str) -> DataFrame:
 def connecting_airports(spark: SparkSession, folder: str) -> DataFrame:
     """Where each carrier's passengers connect, by airport and year."""
     return passengers.connecting_airports(read_table(spark, folder, "market_data"))
+
+
+def flown_leg_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers and miles on every leg flown, by year and carrier."""
+    return passengers.flown_leg_network(read_table(spark, folder, "market_data"))
+
+
+def carrier_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries of carriers into city pairs, with fares and passengers before and after."""
+    return passengers.carrier_entries(read_table(spark, folder, "market_data"), read_table(spark, folder, "airport_codes"))
+
+
+def carrier_fare_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each carrier's fares against a year earlier, at a constant mix of routes."""
+    return fares.carrier_fare_index(read_table(spark, folder, "market_data"))
+
+
+def round_trip_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Round-trip and one-way fares per airport pair and year."""
+    return fares.round_trip_fares(read_table(spark, folder, "market_data"))

@@ -8,6 +8,7 @@ running it again over the same deliveries changes nothing.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,6 +29,8 @@ from skyroutes.sources import archives as arc
 from skyroutes.sources import landing
 from skyroutes.sources.tables import read_archives, read_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class ArchiveLoad:
@@ -127,7 +130,12 @@ def load_archives(
     Returns the landing table read back (market columns, delivery id, fetch time).
     """
     load = ArchiveLoad(deliveries, periods if periods is not None else default_periods(spark))
-    parsed = materialize(load.parsed)
+    return store_parsed(spark, load, materialize(load.parsed), landing_path, rejections_path)
+
+
+def store_parsed(spark: SparkSession, load: ArchiveLoad, parsed: DataFrame, landing_path: str, rejections_path: str) -> DataFrame:
+    """The second half of :func:`load_archives`, from the written lines of a load."""
+    deliveries = load.deliveries
     rejected = materialize(load.rejections(parsed), "rejections")
     # Keyed by delivery: loading a delivery again replaces its rejections instead of repeating them.
     (
@@ -291,3 +299,34 @@ def archive_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
     load = ArchiveLoad(read_archives(spark, folder), default_periods(spark))
     return compare_deliveries(load.usable, arc.typed_lines(load.parsed))
+
+
+def repair_double_loads(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Store the market rows by period, then remove the copies that loading a file twice has left."""
+    path = table_path or _landing_copy(spark, folder, "repair")
+    removed = landing.drop_copies(spark, path, MARKET_SCHEMA)
+    for row in removed.orderBy("Year", "Quarter").collect():
+        log.info("%s Q%s: %s copies removed", row["Year"], row["Quarter"], row["n_removed"])
+    return landing.read_landing(spark, path, MARKET_SCHEMA)
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the archives, then account for every line of every delivery: loaded, superseded or rejected."""
+    return reconcile_load(spark, read_archives(spark, folder), *_work_paths(spark, "reconcile"))
+
+
+def reconcile_load(spark: SparkSession, deliveries: DataFrame, landing_path: str, rejections_path: str) -> DataFrame:
+    """Load deliveries of the default periods into a new landing table and account for their lines."""
+    from skyroutes.operators.reconciliation import account_for_lines, warn_if_unbalanced
+
+    load = ArchiveLoad(deliveries, default_periods(spark))
+    parsed = materialize(load.parsed)
+    landed = store_parsed(spark, load, parsed, landing_path, rejections_path)
+    wanted = load.usable.select("drop_id", F.lit(True).alias("wanted"))
+    status = F.when((F.col("status") == arc.STATUS_OK) & F.col("wanted").isNull(), F.lit("out_of_period")).otherwise(F.col("status"))
+    statuses = load.status.join(wanted, "drop_id", "left").select("drop_id", status.alias("status"))
+    no_header = arc.member_headers(parsed).where(~F.array_contains("header", "ItinID"))
+    unbound = arc.count_unbound_lines(deliveries, no_header)
+    account = materialize(account_for_lines(statuses, load.members, arc.typed_lines(parsed), unbound, landed), "account")
+    warn_if_unbalanced(account)
+    return account

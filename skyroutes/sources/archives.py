@@ -355,6 +355,27 @@ def parse_members(archives: DataFrame, members: DataFrame) -> DataFrame:
     return parse_blocks(jobs.mapInPandas(_split_members, BLOCK_SCHEMA))
 
 
+def _count_unbound_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for drop_id, payload, wanted in zip(pdf["drop_id"], pdf["payload"], pdf["members"]):
+            total = 0
+            with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+                for info in archive.infolist():
+                    if info.filename not in set(wanted):
+                        continue
+                    with archive.open(info) as stream:
+                        # Empty lines at the end are no data, as in parse_members.
+                        total += max((n for n, record in enumerate(csv_records(stream)) if record.strip(b"\r\n")), default=0)
+            yield pd.DataFrame({"drop_id": [int(drop_id)], "n_lines": [total]})
+
+
+def count_unbound_lines(archives: DataFrame, members: DataFrame) -> DataFrame:
+    """Data lines per delivery in the listed members, whose header lacks ItinID and which are therefore not parsed."""
+    ship_package(archives.sparkSession)
+    wanted = members.groupBy("drop_id").agg(F.collect_list("member_name").alias("members"))
+    return archives.select("drop_id", "payload").join(wanted, "drop_id").mapInPandas(_count_unbound_lines, "drop_id bigint, n_lines bigint")
+
+
 def parse_blocks(blocks: DataFrame) -> DataFrame:
     """Header rows and raw data rows of CSV files cut at record boundaries; see :func:`parse_members`."""
     headers = blocks.where(F.col("block_no") < 0).select(
