@@ -33,7 +33,7 @@ FIELDS = {
     b"2": b"URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
 }
 _BATCH_BYTES = 8 << 20
-_ARC = "record_id string, url string, ip string, date string, content_type string, http_headers string, payload_bytes long, payload_digest string, truncated boolean"
+_ARC = "archive string, skipped_bytes long, record_id string, url string, ip string, date string, content_type string, http_headers string, payload_bytes long, payload_digest string, truncated boolean"
 _WARC = "record_id string, record_type string, url string, date string, http_headers string, payload_bytes long, payload_digest string, refers_to string"
 
 
@@ -56,23 +56,34 @@ def _text(value: bytes) -> str:
 
 
 def arc_records(name: str, content: bytes) -> Iterator[tuple[dict, bytes]]:
-    """Fields and payload of each document in an ARC file; the version block itself is not one."""
+    """Fields and payload of each document in an ARC file; the version block itself is not one.
+
+    Where a record line is damaged, reading goes on at the next valid one.  What
+    was passed over is given as a row with ``skipped_bytes`` and no record.
+    """
     stream = _opened(content)
     fields = FIELDS[b"1"].split()
-    number = 0
+    number = skipped = 0
     while line := stream.readline():
         if not line.strip():
             continue
         values = dict(zip(fields, line.rstrip(b"\r\n").rsplit(b" ", len(fields) - 1)))
+        if not (values.get(b"Archive-length", b"").isdigit() and values[b"Archive-date"].isdigit()):
+            skipped += len(line)
+            continue
+        if skipped:
+            yield {"archive": name, "skipped_bytes": skipped}, b""
+            skipped = 0
         length = int(values[b"Archive-length"])
         block = stream.read(length)
         if values[b"URL"].startswith(b"filedesc:"):
             lines = block.split(b"\n")
-            fields = (lines[1] if len(lines) > 1 and lines[1].strip() else FIELDS[lines[0].split()[0]]).split()
+            fields = (lines[1] if len(lines) > 1 and b"Archive-length" in lines[1] else FIELDS.get(block[:1], FIELDS[b"1"])).split()
             continue
         headers, payload = _http_parts(block)
         stamp = _text(values[b"Archive-date"])
         yield {
+            "archive": name,
             "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{number}')}",
             "url": _text(values[b"URL"]),
             "ip": _text(values[b"IP-address"]),
@@ -84,6 +95,8 @@ def arc_records(name: str, content: bytes) -> Iterator[tuple[dict, bytes]]:
             "truncated": len(block) < length,
         }, payload
         number += 1
+    if skipped:
+        yield {"archive": name, "skipped_bytes": skipped}, b""
 
 
 def warc_records(name: str, content: bytes) -> Iterator[tuple[dict, bytes]]:
@@ -136,8 +149,13 @@ def _read(spark: SparkSession, folder: str, parse, schema: str, with_payload: bo
 
 
 def read_arc(spark: SparkSession, folder: str, with_payload: bool = False) -> DataFrame:
-    """The documents of all ARC files in ``folder``, plain or gzip."""
-    return _read(spark, folder, arc_records, _ARC, with_payload)
+    """The documents of all ARC files in ``folder``, plain or gzip, without damaged parts; see :func:`damaged_parts`."""
+    return _read(spark, folder, arc_records, _ARC, with_payload).where("skipped_bytes is null").drop("archive", "skipped_bytes")
+
+
+def damaged_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Parts of the ARC files in ``folder`` that hold no readable record: ``archive`` and ``skipped_bytes``, in no order."""
+    return _read(spark, folder, arc_records, _ARC, False).where("skipped_bytes is not null").select("archive", "skipped_bytes")
 
 
 def read_warc(spark: SparkSession, folder: str, with_payload: bool = False) -> DataFrame:

@@ -57,6 +57,17 @@ _WORDS = bytes(0x20 if b in NOT_ALPHANUMERIC else LOWER[b] for b in range(256))
 _AFTER_TAG = re.compile(r"(?i)spdx-license-identifier:[ \t]*([^\r\n]*)")
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 _BINDING = {"OR": 1, "AND": 2, "WITH": 3}
+#: Licence identifiers by family, with or without their version and variant; any other word after a tag is prose.
+_IDENTIFIER = re.compile(
+    r"""(?ix)
+    (?: (?:a|l)?gpl-\d(?:\.\d)?(?:-only|-or-later|\+)? | gfdl-\d\.\d(?:-[a-z-]+)?
+    | (?:apache|afl|apsl|artistic|cddl|cecill|cpl|ecl|epl|eupl|lppl|mpl|ms|ofl|osl|php|python|zpl|w3c|odc|cdla)-[a-z0-9.-]+\+?
+    | bsd-\d-clause(?:-[a-z0-9-]+)? | 0bsd | mit(?:-[a-z0-9-]+)? | cc0-1\.0 | cc-(?:by|pdm)(?:-(?:nc|nd|sa))*(?:-\d\.\d(?:-[a-z]+)?)?
+    | bsl-1\.0 | busl-1\.1 | sspl-1\.0 | isc | zlib | libpng(?:-2\.0)? | openssl | postgresql | psf-2\.0 | ncsa | unlicense | wtfpl | x11 | ijg | curl | ruby | vim
+    | (?:documentref-[a-z0-9.-]+:)?licenseref-[a-z0-9.-]+
+    )"""
+)
+_EXCEPTION = re.compile(r"(?i)[a-z0-9.+-]+-exception(?:-[a-z0-9.-]+)?|additionref-[a-z0-9.-]+")
 
 _FOUND = pa.list_(pa.struct([("phrase", pa.string()), ("label", pa.string()), ("word", pa.int64())]))
 _COLUMNS = {
@@ -73,9 +84,11 @@ def to_postfix(expression: str) -> list[str]:
     """The licence expression at the start of ``expression`` in postfix order; [] if there is none.
 
     ``WITH`` binds tighter than ``AND``, which binds tighter than ``OR``.
-    Reading stops where the text no longer continues an expression, so a
-    comment's closing marks or further prose after it do no harm.
+    The longest whole expression counts: reading stops where the text no longer
+    continues one, so a comment's closing marks or prose after it do no harm.
+    Only known licence identifiers, and exceptions after ``WITH``, are operands.
     """
+    whole: list[str] = []
     out: list[str] = []
     waiting: list[str] = []
     operand_next = True
@@ -86,7 +99,8 @@ def to_postfix(expression: str) -> list[str]:
             break
         if operand_next and word == "(":
             waiting.append(word)
-        elif operand_next and word != ")" and operator not in _BINDING:
+        elif operand_next and (_EXCEPTION if waiting[-1:] == ["WITH"] else _IDENTIFIER).fullmatch(word.rstrip(".:")):
+            word = word.rstrip(".:")
             out.append(word)
             operand_next = False
         elif not operand_next and word == ")" and "(" in waiting:
@@ -100,9 +114,9 @@ def to_postfix(expression: str) -> list[str]:
         else:
             break
         end = token.end()
-    if operand_next or "(" in waiting:
-        return []
-    return out + waiting[::-1]
+        if not operand_next and "(" not in waiting:
+            whole = out + waiting[::-1]
+    return whole
 
 
 def evaluate(postfix: list[str], accepts: Callable[[str], bool]) -> bool:

@@ -17,16 +17,24 @@ START, END = "<|im_start|>", "<|im_end|>"
 _TURN = "array<struct<turn:int,role:string,text:string>>"
 
 
+def _plain(value: str) -> str:
+    """SQL that breaks up markers inside a value, so that they stay text."""
+    return f"replace(replace({value}, '{START}', '<| im_start |>'), '{END}', '<| im_end |>')"
+
+
+#: A role is one line, or text after its end would pass for what was said.
+_ROLE = f"translate({_plain('t.role')}, '\\r\\n', '  ')"
+
+
 def _rendered(turns: str) -> Column:
-    """The turns as one string; markers inside a text are broken up so that they stay text."""
-    text = "replace(replace(t.text, '<|im_start|>', '<| im_start |>'), '<|im_end|>', '<| im_end |>')"
-    return F.expr(f"array_join(transform({turns}, t -> concat('{START}', t.role, '\\n', {text}, '{END}\\n')), '')")
+    """The turns as one string."""
+    return F.expr(f"array_join(transform({turns}, t -> concat('{START}', {_ROLE}, '\\n', {_plain('t.text')}, '{END}\\n')), '')")
 
 
 def _mask(turns: str) -> Column:
     """Ranges of the rendered string that hold assistant text and its end marker."""
-    one = "replace(replace(t.text, '<|im_start|>', '<| im_start |>'), '<|im_end|>', '<| im_end |>')"
-    head = f"{len(START) + 1} + length(t.role)"
+    one = _plain("t.text")
+    head = f"{len(START) + 1} + length({_ROLE})"
     return F.expr(
         f"aggregate({turns}, named_struct('at', 0, 'out', cast(array() as array<struct<start:int,end:int>>)), (a, t) -> named_struct("
         f"'at', a.at + {head} + length({one}) + {len(END) + 1}, 'out', if(t.role = 'assistant', array_append(a.out, named_struct("
@@ -38,8 +46,8 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     """Rows of ``pair_id, side, turn, role, text`` (side ``chosen`` or ``rejected``) as preference records.
 
     Returns ``pair_id, block, prompt, chosen, rejected, chosen_mask,
-    rejected_mask, prompt_turns``.  A pair of up to 64 turns is one row, block
-    0; a longer one continues in the next blocks, to be joined in order, so no
+    rejected_mask, prompt_turns``.  Turns count from the pair's first; up to 64
+    of them are one row, block 0; a longer pair continues in the next blocks, to be joined in order, so no
     conversation has to fit one row.  Of rows with the same pair, side and turn
     the smallest role and text count.  A null role is ``user``, a null text is
     empty, and rows without a pair, turn or known side are left out.  Pairs
@@ -53,12 +61,13 @@ def format_preferences(turns: DataFrame) -> DataFrame:
         F.min(F.when(F.col("side") == "chosen", F.col("said"))).alias("chosen"),
         F.min(F.when(F.col("side") == "rejected", F.col("said"))).alias("rejected"),
     )
-    parting = both.where(~F.col("chosen").eqNullSafe(F.col("rejected"))).groupBy("pair_id").agg(F.min("turn").alias("parting"))
+    differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
+    parting = both.groupBy("pair_id").agg(F.min("turn").alias("first"), F.min(F.when(differs, F.col("turn"))).alias("parting")).where("parting is not null")
     turn = {side: F.struct(F.col("turn").cast("int").alias("turn"), f"{side}.role", f"{side}.text") for side in ("chosen", "rejected")}
     shared = F.col("turn") < F.col("parting")
     blocks = (
         both.join(parting, "pair_id")
-        .groupBy("pair_id", F.floor(F.col("turn") / BLOCK_TURNS).alias("block"))
+        .groupBy("pair_id", F.floor((F.col("turn") - F.col("first")) / BLOCK_TURNS).alias("block"))
         .agg(
             F.array_sort(F.collect_list(F.when(shared, turn["chosen"]))).cast(_TURN).alias("p"),
             *(F.array_sort(F.collect_list(F.when(~shared & F.col(s).isNotNull(), turn[s]))).cast(_TURN).alias(s[0]) for s in turn),

@@ -33,6 +33,8 @@ ANCHOR_WORDS = 12
 SHARD_WORDS = 50_000
 #: Anchors with more distinct segments than this have their windows counted one by one.
 MAX_SEGMENTS = 1_000
+#: Working columns that travel beside those of the documents.
+ROW_KEY, WANTED, FOUND = "_passage_row", "_passage_wanted", "_passage_found"
 
 _RANGES = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
 _RANGES_SQL = "array<struct<from:int,to:int>>"
@@ -169,7 +171,7 @@ def _segment_words(size: int):
     def read(part: pa.RecordBatch) -> pa.RecordBatch:
         words = split_spans(part.column("text"), WHITE_SPACE)
         rows = []
-        for first, wanted in zip(words.first.tolist(), part.column("wanted").to_pylist()):
+        for first, wanted in zip(words.first.tolist(), part.column(WANTED).to_pylist()):
             for s in wanted:
                 at = first + s["start"]
                 rows.append((s["anchor"], s["content"], s["copies"], s["crowded"], words.hashes[at : at + s["n"] + size - 1].tobytes()))
@@ -207,7 +209,7 @@ def _cut(size: int):
     def cut(part: pa.RecordBatch) -> pa.RecordBatch:
         words = split_spans(part.column("text"), WHITE_SPACE)
         removed = np.zeros(len(words.starts) + 1, np.int64)
-        for first, found in zip(words.first.tolist(), part.column("found").to_pylist()):
+        for first, found in zip(words.first.tolist(), part.column(FOUND).to_pylist()):
             for r in found or ():
                 removed[first + r["from"]] += 1
                 removed[first + r["to"] + size - 1] -= 1
@@ -218,7 +220,7 @@ def _cut(size: int):
             own = (text or "").encode().split()
             kept.append(b" ".join([w for w, g in zip(own, out.tolist()) if not g] if out.any() else own).decode())
             n_removed.append(int(out.sum()))
-        columns = [(n, c) for n, c in zip(part.schema.names, part.columns) if n not in ("key", "found")]
+        columns = [(n, c) for n, c in zip(part.schema.names, part.columns) if n not in (ROW_KEY, FOUND)]
         names, arrays = zip(*columns)
         return pa.RecordBatch.from_arrays(
             [*arrays, pa.array(kept, pa.string()), pa.array(words.counts), pa.array(n_removed, pa.int64())],
@@ -231,7 +233,7 @@ def _cut(size: int):
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with ``kept_text``, ``n_words`` and ``n_removed``.
 
-    Every word inside a window of ``size`` words whose sequence also starts
+    Every word inside a window of ``size`` words (12 or more) whose sequence also starts
     anywhere else, in this or another document, is removed, the first
     occurrence too.  Words are runs outside ASCII white space; the kept ones
     are joined by one space.  Null and empty texts keep nothing, texts under
@@ -240,8 +242,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    docs = docs.drop("kept_text", "n_words", "n_removed", "key", "found", "wanted")
-    placed = docs.withColumn("key", F.xxhash64(*docs.columns)).repartition("key")
+    docs = docs.drop("kept_text", "n_words", "n_removed")
+    placed = docs.withColumn(ROW_KEY, F.xxhash64(*docs.columns)).repartition(ROW_KEY)
     found = materialize(
         docs.select(F.xxhash64(*docs.columns).alias("key"), "text").mapInArrow(
             _segments(size), "key long, start int, n int, anchor long, content long, again boolean"
@@ -262,12 +264,12 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
     )
     wanted = (
         distinct.where(~alone | (F.col("copies") == 1))
-        .groupBy(F.col("example.key").alias("key"))
-        .agg(F.collect_list(F.struct("anchor", "content", "copies", "n", F.col("example.start").alias("start"), (F.col("variants") > MAX_SEGMENTS).alias("crowded"))).alias("wanted"))
+        .groupBy(F.col("example.key").alias(ROW_KEY))
+        .agg(F.collect_list(F.struct("anchor", "content", "copies", "n", F.col("example.start").alias("start"), (F.col("variants") > MAX_SEGMENTS).alias("crowded"))).alias(WANTED))
     )
     # Rows that are equal in every column share a key; one of them is enough to read the words from.
     words = materialize(
-        placed.join(wanted, "key").mapInArrow(_segment_words(size), "anchor long, content long, copies long, crowded boolean, words binary")
+        placed.join(wanted, ROW_KEY).mapInArrow(_segment_words(size), "anchor long, content long, copies long, crowded boolean, words binary")
         .dropDuplicates(["anchor", "content"]),
         "segment-words",
     )
@@ -283,8 +285,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
     ranges = whole.unionByName(matched).unionByName(counted)
     moved = F.expr("transform(ranges, r -> named_struct('from', r.from + start, 'to', r.to + start))")
     by_text = (
-        shared.join(ranges.where(F.size("ranges") > 0), ["anchor", "content"]).select("key", moved.alias("ranges"))
-        .groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("ranges"))).alias("found"))
+        shared.join(ranges.where(F.size("ranges") > 0), ["anchor", "content"]).select(F.col("key").alias(ROW_KEY), moved.alias("ranges"))
+        .groupBy(ROW_KEY).agg(F.array_distinct(F.flatten(F.collect_list("ranges"))).alias(FOUND))
     )
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return placed.join(by_text, "key", "left").mapInArrow(_cut(size), f"{types}, kept_text string, n_words long, n_removed long")
+    return placed.join(by_text, ROW_KEY, "left").mapInArrow(_cut(size), f"{types}, kept_text string, n_words long, n_removed long")
