@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyroutes.operators.joins import broadcast_if_small
 from skyroutes.session import materialize
 from skyroutes.schemas import (
     ARCHIVE_NAME_FORMAT,
@@ -38,15 +39,27 @@ class ArchiveLoad:
 
     ``periods`` lists the requested (Year, Quarter) pairs; ``None`` accepts
     every period (used to inspect deliveries rather than to load them).
+    Without ``with_lines`` the members are checked and listed, but not parsed.
     """
 
     deliveries: DataFrame
     periods: DataFrame | None
+    with_lines: bool = True
+
+    @cached_property
+    def pieces(self) -> DataFrame:
+        """The unpacked archives, written once: everything below reads them from there."""
+        if self.periods is None or not self.with_lines:
+            return materialize(arc.unpack(self.deliveries, self.with_lines), "pieces")
+        # The grid of periods is small, so the archives stay where they are.
+        requested = broadcast_if_small(self.periods.select("Year", "Quarter", F.lit(True).alias("requested")).distinct())
+        marked = self.deliveries.join(requested, ["Year", "Quarter"], "left")
+        return materialize(arc.unpack(marked, F.col("requested")), "pieces")
 
     @cached_property
     def status(self) -> DataFrame:
         """One status row per delivery; small, so written once and reused."""
-        return materialize(arc.delivery_status(self.deliveries))
+        return materialize(arc.delivery_status(self.deliveries, self.pieces), "status")
 
     @cached_property
     def usable(self) -> DataFrame:
@@ -55,16 +68,19 @@ class ArchiveLoad:
             return ok
         return ok.join(self.periods, ["Year", "Quarter"], "left_semi")
 
+    @cached_property
+    def usable_pieces(self) -> DataFrame:
+        return self.pieces.join(broadcast_if_small(self.usable.select("drop_id")), "drop_id", "left_semi")
+
     @cached_property
     def members(self) -> DataFrame:
         """Members of usable deliveries."""
-        return arc.archive_members(self.deliveries.join(self.usable.select("drop_id"), "drop_id", "left_semi"))
+        return arc.archive_members(self.usable_pieces)
 
     @cached_property
     def parsed(self) -> DataFrame:
         """Header rows and raw data rows of every loadable member (lazy)."""
-        loadable = self.members.where("loadable").select("drop_id", "member_name")
-        return arc.parse_members(self.deliveries, loadable)
+        return arc.parse_blocks(self.usable_pieces)
 
     def rejections(self, parsed: DataFrame) -> DataFrame:
         """Every rejected delivery, member and line with its reason."""
@@ -163,13 +179,12 @@ def _work_paths(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def archive_fetch_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery classified as loadable ('ok') or by its failure."""
-    status = arc.delivery_status(read_archives(spark, folder))
-    return status.drop("http_status")
+    return ArchiveLoad(read_archives(spark, folder), None, with_lines=False).status.drop("http_status")
 
 
 def archive_members(spark: SparkSession, folder: str) -> DataFrame:
     """Members of every readable delivery with size and loadability."""
-    return arc.archive_members(read_archives(spark, folder))
+    return ArchiveLoad(read_archives(spark, folder), None, with_lines=False).members
 
 
 def parse_market_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +208,7 @@ def quarantine_market_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Requested periods without a readable HTTP-200 delivery: still to fetch."""
-    load = ArchiveLoad(read_archives(spark, folder), None)
+    load = ArchiveLoad(read_archives(spark, folder), None, with_lines=False)
     wanted = default_periods(spark)
     missing = wanted.join(load.usable.select("Year", "Quarter"), ["Year", "Quarter"], "left_anti")
     return missing.select(
@@ -258,7 +273,7 @@ def extract_archives(spark: SparkSession, folder: str, root: str | None = None,
     from skyroutes.sources.extract import extract_members
 
     target = root or f"{new_work_folder(spark, 'extract')}/data"
-    load = ArchiveLoad(read_archives(spark, folder), default_periods(spark) if periods is None else periods)
+    load = ArchiveLoad(read_archives(spark, folder), default_periods(spark) if periods is None else periods, with_lines=False)
     written = extract_members(load.deliveries, load.usable, load.members, target)
     return materialize(written)
 
@@ -325,8 +340,7 @@ def reconcile_load(spark: SparkSession, deliveries: DataFrame, landing_path: str
     wanted = load.usable.select("drop_id", F.lit(True).alias("wanted"))
     status = F.when((F.col("status") == arc.STATUS_OK) & F.col("wanted").isNull(), F.lit("out_of_period")).otherwise(F.col("status"))
     statuses = load.status.join(wanted, "drop_id", "left").select("drop_id", status.alias("status"))
-    no_header = arc.member_headers(parsed).where(~F.array_contains("header", "ItinID"))
-    unbound = arc.count_unbound_lines(deliveries, no_header)
+    unbound = arc.unbound_lines(load.usable_pieces)
     account = materialize(account_for_lines(statuses, load.members, arc.typed_lines(parsed), unbound, landed), "account")
     warn_if_unbalanced(account)
     return account

@@ -71,7 +71,7 @@ def refresh_market(
     without new archives changes nothing.
     """
     wanted = default_periods(spark) if periods is None else periods
-    held = ArchiveLoad(read_store(spark, store), wanted).usable
+    held = ArchiveLoad(read_store(spark, store), wanted, with_lines=False).usable
     pending = materialize(wanted.join(held.select("Year", "Quarter"), ["Year", "Quarter"], "left_anti"), "pending")
     statuses = materialize(fetch_archives(archive_manifest(pending, base_url), downloads), "downloads")
 

@@ -49,8 +49,9 @@ CHUNK_ROWS = 50_000
 BLOCK_BYTES = 8 << 20
 # A quoted field that is still open after so many bytes is taken as unclosed.
 MAX_RECORD_BYTES = 4 << 20
-# Numbers of rows that are no blocks: a member's header, and a record whose quote never closes.
-HEADER_ROW, UNCLOSED_ROW = -1, -2
+# Numbers of rows that are no blocks: a member's header, a record whose quote never closes, the last line
+# of a member whose header lacks ItinID, a member, a delivery.
+HEADER_ROW, UNCLOSED_ROW, UNBOUND_ROW, MEMBER_ROW, DELIVERY_ROW = -1, -2, -3, -4, -5
 
 
 def requested_periods(spark, years=SURVEY_YEARS, quarters=SURVEY_QUARTERS) -> DataFrame:
@@ -59,103 +60,115 @@ def requested_periods(spark, years=SURVEY_YEARS, quarters=SURVEY_QUARTERS) -> Da
     return spark.createDataFrame(grid, "Year bigint, Quarter bigint")
 
 
-def _pre_status() -> Column:
-    size = F.octet_length("payload")
-    return (
-        F.when(F.col("http_status").isNull(), F.lit("no_response"))
-        .when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(F.col("payload").isNull() | (size == 0), F.lit("empty"))
-    )
-
+# Reading the archives ---------------------------------------------------------------
 
-def _readable_members(payload: bytes) -> list[zipfile.ZipInfo] | None:
-    """Members of a ZIP whose every member decompresses with a correct CRC, else None."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-            if archive.testzip() is not None:
-                return None
-            return archive.infolist()
-    except (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError):
-        return None
+BLOCK_SCHEMA = T.StructType(
+    [
+        T.StructField("drop_id", T.LongType()),
+        T.StructField("member_name", T.StringType()),
+        T.StructField("block_no", T.IntegerType()),
+        T.StructField("first_line", T.LongType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
+        T.StructField("picks", T.ArrayType(T.IntegerType())),
+        T.StructField("data", T.BinaryType()),
+    ]
+)
+PIECE_SCHEMA = T.StructType(
+    BLOCK_SCHEMA.fields
+    + [
+        T.StructField("n_members", T.IntegerType()),
+        T.StructField("n_bytes", T.LongType()),
+    ]
+)
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError)
 
 
-def _zip_check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        counts = []
-        for payload in pdf["payload"]:
-            members = _readable_members(payload) if payload is not None else None
-            counts.append(None if members is None else len(members))
-        yield pd.DataFrame({"drop_id": pdf["drop_id"], "n_members": pd.array(counts, dtype="Int32")})
+def _is_loadable(name: str) -> bool:
+    return name.endswith(".csv") and not name.startswith("/") and ".." not in name.split("/")
 
 
-def delivery_status(archives: DataFrame) -> DataFrame:
-    """One status row per delivery (see module notes for the rules)."""
+def _archive_pieces(drop_id: int, payload: bytes | None, with_lines: bool) -> Iterator[dict]:
+    """An archive's members, the blocks of those to load, and last whether all of it could be read."""
+    blank = {"drop_id": drop_id, **dict.fromkeys(PIECE_SCHEMA.fieldNames()[1:])}
+    count = None
+    try:
+        with zipfile.ZipFile(io.BytesIO(payload or b"")) as archive:
+            for info in archive.infolist():
+                name = info.filename
+                yield {**blank, "member_name": name, "block_no": MEMBER_ROW, "n_bytes": info.file_size}
+                # A member's checksum is compared once its last byte is read.
+                with archive.open(info) as stream:
+                    if with_lines and _is_loadable(name):
+                        for row in _member_blocks(drop_id, name, stream):
+                            yield {**blank, **row}
+                    else:
+                        while stream.read(1 << 20):
+                            pass
+            count = len(archive.infolist())
+    except _UNREADABLE:
+        pass
+    yield {**blank, "block_no": DELIVERY_ROW, "n_members": count}
+
+
+def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for drop_id, payload, size, with_lines in zip(pdf["drop_id"], pdf["payload"], pdf["size"], pdf["with_lines"]):
+            for piece in _archive_pieces(int(drop_id), payload, bool(with_lines)):
+                if piece["block_no"] == DELIVERY_ROW:
+                    piece["n_bytes"] = None if pd.isna(size) else int(size)
+                yield pd.DataFrame([piece])
+
+
+def unpack(archives: DataFrame, with_lines: Column | bool = True) -> DataFrame:
+    """Everything a load needs from the archives, from one reading of each.
+
+    Rows follow :data:`PIECE_SCHEMA`, told apart by ``block_no``: one per
+    delivery (``n_members`` is NULL unless it came with HTTP 200 and every member
+    is whole), one per member, and for loadable members their header and their
+    data in blocks.  ``with_lines`` says for which deliveries blocks are wanted.
+    Archives are read where they are stored: no payload is shuffled.  Blocks of
+    a damaged archive may precede the row that says so, so readers must keep to
+    deliveries whose status is ``ok``.
+    """
     ship_package(archives.sparkSession)
-    base = archives.select(
-        "drop_id",
-        "archive_name",
-        "Year",
-        "Quarter",
-        "fetched_at",
-        "http_status",
-        _pre_status().alias("pre"),
-        F.octet_length("payload").cast("bigint").alias("n_bytes"),
-    )
-    checked = (
-        archives.where(_pre_status().isNull())
-        .select("drop_id", "payload")
-        .mapInPandas(_zip_check, "drop_id bigint, n_members int")
-    )
-    out = base.join(checked, "drop_id", "left")
-    status = F.coalesce(
-        F.col("pre"), F.when(F.col("n_members").isNull(), F.lit("not_zip")).otherwise(F.lit(STATUS_OK))
-    )
-    return out.select(
+    wanted = F.lit(with_lines) if isinstance(with_lines, bool) else F.coalesce(with_lines, F.lit(False))
+    jobs = archives.select(
         "drop_id",
-        "archive_name",
-        "Year",
-        "Quarter",
-        "fetched_at",
-        "http_status",
-        status.alias("status"),
-        F.when(status == STATUS_OK, F.col("n_members")).alias("n_members"),
-        "n_bytes",
+        F.when(F.col("http_status") == 200, F.col("payload")).alias("payload"),
+        F.octet_length("payload").alias("size"),
+        wanted.alias("with_lines"),
     )
+    return jobs.mapInPandas(_unpack, PIECE_SCHEMA)
 
 
-def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        ids, names, sizes = [], [], []
-        for drop_id, payload in zip(pdf["drop_id"], pdf["payload"]):
-            members = _readable_members(payload) if payload is not None else None
-            for info in members or []:
-                ids.append(drop_id)
-                names.append(info.filename)
-                sizes.append(info.file_size)
-        yield pd.DataFrame({"drop_id": pd.array(ids, dtype="Int64"), "member_name": names, "n_bytes": pd.array(sizes, dtype="Int64")})
-
-
-def is_csv_name(name: Column) -> Column:
-    return name.endswith(".csv")
-
-
-def is_safe_name(name: Column) -> Column:
-    return ~name.startswith("/") & ~F.array_contains(F.split(name, "/"), "..")
+def delivery_status(archives: DataFrame, pieces: DataFrame) -> DataFrame:
+    """One status row per delivery (see module notes for the rules)."""
+    checked = pieces.where(F.col("block_no") == DELIVERY_ROW).select("drop_id", "n_members", "n_bytes")
+    status = (
+        F.when(F.col("http_status").isNull(), F.lit("no_response"))
+        .when(F.col("http_status") != 200, F.lit("http_error"))
+        .when(F.coalesce(F.col("n_bytes"), F.lit(0)) == 0, F.lit("empty"))
+        .when(F.col("n_members").isNull(), F.lit("not_zip"))
+        .otherwise(F.lit(STATUS_OK))
+    )
+    about = archives.select("drop_id", "archive_name", "Year", "Quarter", "fetched_at", "http_status")
+    return about.join(checked, "drop_id", "left").select(
+        "drop_id", "archive_name", "Year", "Quarter", "fetched_at", "http_status", status.alias("status"), "n_members", "n_bytes"
+    )
 
 
-def archive_members(archives: DataFrame) -> DataFrame:
-    """Members of every readable delivery with size and loadability flags."""
-    ship_package(archives.sparkSession)
-    readable = archives.where(_pre_status().isNull()).select("drop_id", "payload")
-    members = readable.mapInPandas(_list_members, "drop_id bigint, member_name string, n_bytes bigint")
+def archive_members(pieces: DataFrame) -> DataFrame:
+    """Members with size and loadability flags."""
     name = F.col("member_name")
-    return members.select(
+    is_csv = name.endswith(".csv")
+    is_safe = ~name.startswith("/") & ~F.array_contains(F.split(name, "/"), "..")
+    return pieces.where(F.col("block_no") == MEMBER_ROW).select(
         "drop_id",
         "member_name",
         "n_bytes",
-        is_csv_name(name).alias("is_csv"),
-        is_safe_name(name).alias("is_safe"),
-        (is_csv_name(name) & is_safe_name(name)).alias("loadable"),
+        is_csv.alias("is_csv"),
+        is_safe.alias("is_safe"),
+        (is_csv & is_safe).alias("loadable"),
     )
 
 
@@ -179,19 +192,6 @@ def _header_names(row: list[str]) -> list[str]:
     return [name for name in row if name != ""]
 
 
-BLOCK_SCHEMA = T.StructType(
-    [
-        T.StructField("drop_id", T.LongType()),
-        T.StructField("member_name", T.StringType()),
-        T.StructField("block_no", T.IntegerType()),
-        T.StructField("first_line", T.LongType()),
-        T.StructField("header", T.ArrayType(T.StringType())),
-        T.StructField("picks", T.ArrayType(T.IntegerType())),
-        T.StructField("data", T.BinaryType()),
-    ]
-)
-
-
 # Lines without their end that leave no quoted field open: from a record's start, and inside a quoted field.
 # A quote opens a field only as its first character; elsewhere in an unquoted field it is plain text.
 _FIELDS = rb'(?:(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)(?:,|\Z))*+'
@@ -250,7 +250,8 @@ def _member_blocks(drop_id: int, name: str, stream, block_bytes: int = BLOCK_BYT
     Only decompression and cutting happen here; tokenising the blocks is left
     to other tasks.  Each block carries the line number of its first record.
     A record whose quote never closes is a row of its own with its line number
-    and no data.  Empty lines at the end are no data.
+    and no data.  Empty lines at the end are no data.  Without ItinID in the
+    header the lines cannot be bound: one row then has the number of the last.
     """
     records = csv_records(stream)
     head = next(records, b"").decode("utf-8-sig", errors="replace")
@@ -258,6 +259,8 @@ def _member_blocks(drop_id: int, name: str, stream, block_bytes: int = BLOCK_BYT
     header = _header_names(first)
     yield {"drop_id": drop_id, "member_name": name, "block_no": HEADER_ROW, "first_line": None, "header": header, "picks": None, "data": None}
     if "ItinID" not in header:
+        last = max((n for n, record in enumerate(records, 1) if record.strip(b"\r\n")), default=0)
+        yield {"drop_id": drop_id, "member_name": name, "block_no": UNBOUND_ROW, "first_line": last, "header": None, "picks": None, "data": None}
         return
     position = {}
     for i, col in enumerate(first):
@@ -293,18 +296,6 @@ def _member_blocks(drop_id: int, name: str, stream, block_bytes: int = BLOCK_BYT
         yield block()
 
 
-def _split_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for drop_id, payload, wanted in zip(pdf["drop_id"], pdf["payload"], pdf["members"]):
-            wanted = set(wanted)
-            with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-                for info in archive.infolist():
-                    if info.filename in wanted:
-                        with archive.open(info) as stream:
-                            for row in _member_blocks(int(drop_id), info.filename, stream):
-                                yield pd.DataFrame([row])
-
-
 def _tokenize_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Data rows of each block with fields in market order, numbered from the block's first line."""
     for pdf in batches:
@@ -334,51 +325,22 @@ def _line_frame(drop_id: int, name: str, first_line: int, rows: list) -> pd.Data
     return frame
 
 
-def parse_members(archives: DataFrame, members: DataFrame) -> DataFrame:
-    """Header rows and raw data rows of the listed members.
-
-    ``members`` has (drop_id, member_name) of members to parse; they must belong
-    to readable deliveries.  Output follows :data:`PARSED_SCHEMA`: one header
-    row per member (``line_no`` NULL, ``header`` set) and one row per data line
-    with fields f0..f24 in market column order.
-
-    Two stages, so one large archive does not hold its whole parse in one
-    task: a task per delivery decompresses each member and cuts it into
-    blocks of about :data:`BLOCK_BYTES` at record boundaries; the blocks are
-    then spread over all tasks and tokenised in parallel.  A record whose quote
-    never closes has a line number, no fields, and ``unclosed`` set.
-    """
-    spark = archives.sparkSession
-    ship_package(spark)
-    wanted = members.groupBy("drop_id").agg(F.collect_list("member_name").alias("members"))
-    jobs = archives.select("drop_id", "payload").join(wanted, "drop_id")
-    return parse_blocks(jobs.mapInPandas(_split_members, BLOCK_SCHEMA))
-
-
-def _count_unbound_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for drop_id, payload, wanted in zip(pdf["drop_id"], pdf["payload"], pdf["members"]):
-            total = 0
-            with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-                for info in archive.infolist():
-                    if info.filename not in set(wanted):
-                        continue
-                    with archive.open(info) as stream:
-                        # Empty lines at the end are no data, as in parse_members.
-                        total += max((n for n, record in enumerate(csv_records(stream)) if record.strip(b"\r\n")), default=0)
-            yield pd.DataFrame({"drop_id": [int(drop_id)], "n_lines": [total]})
-
-
-def count_unbound_lines(archives: DataFrame, members: DataFrame) -> DataFrame:
-    """Data lines per delivery in the listed members, whose header lacks ItinID and which are therefore not parsed."""
-    ship_package(archives.sparkSession)
-    wanted = members.groupBy("drop_id").agg(F.collect_list("member_name").alias("members"))
-    return archives.select("drop_id", "payload").join(wanted, "drop_id").mapInPandas(_count_unbound_lines, "drop_id bigint, n_lines bigint")
+def unbound_lines(pieces: DataFrame) -> DataFrame:
+    """Data lines (``n_lines``) of each member whose header lacks ItinID, which are therefore not parsed."""
+    return pieces.where(F.col("block_no") == UNBOUND_ROW).select("drop_id", "member_name", F.col("first_line").alias("n_lines"))
 
 
 def parse_blocks(blocks: DataFrame) -> DataFrame:
-    """Header rows and raw data rows of CSV files cut at record boundaries; see :func:`parse_members`."""
-    headers = blocks.where(F.col("block_no") < 0).select(
+    """Header rows and raw data rows of CSV files that were cut into blocks of whole records.
+
+    Output follows :data:`PARSED_SCHEMA`: one header row per file (``line_no``
+    NULL, ``header`` set) and one row per data line with fields f0..f24 in
+    market column order.  A record whose quote never closes has a line number,
+    no fields, and ``unclosed`` set.  Blocks are spread over all tasks, so one
+    large archive does not leave its parse to one of them.
+    """
+    ship_package(blocks.sparkSession)
+    headers = blocks.where(F.col("block_no").isin(HEADER_ROW, UNCLOSED_ROW)).select(
         "drop_id",
         "member_name",
         F.col("first_line").alias("line_no"),

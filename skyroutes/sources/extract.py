@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyroutes.operators.joins import broadcast_if_small
 from skyroutes.session import ship_package
 from skyroutes.sources.objects import _filesystem
 
@@ -84,5 +85,6 @@ def extract_members(deliveries: DataFrame, usable: DataFrame, members: DataFrame
     per_delivery = winners.groupBy("drop_id").agg(
         F.collect_list(F.struct("member_name", "Year", "path")).alias("items")
     )
-    jobs = deliveries.select("drop_id", "payload").join(per_delivery, "drop_id")
+    # One small row per delivery, so the archives are opened where they are stored.
+    jobs = deliveries.select("drop_id", "payload").join(broadcast_if_small(per_delivery), "drop_id")
     return jobs.mapInPandas(_extractor(root), "path string, drop_id bigint, n_bytes bigint")

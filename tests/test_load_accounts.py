@@ -59,7 +59,7 @@ def test_every_line_has_an_account(spark, tmp_path):
         (1, "ok", 1, 7, 1, 2, 4), (2, "ok", 0, 2, 1, 0, 1), (3, "http_error", 0, 0, 0, 0, 0), (4, "out_of_period", 0, 0, 0, 0, 0), (5, "ok", 0, 0, 0, 0, 0)
     }
     assert unbalanced(account).count() == 0
-    assert [r.drop_id for r in unbalanced(account.withColumn("n_loaded", F.lit(1))).collect()] == [3, 4, 5]
+    assert sorted(r.drop_id for r in unbalanced(account.withColumn("n_loaded", F.lit(1))).collect()) == [3, 4, 5]
 
 
 def test_accounts_of_the_tables_add_up(spark, data_root):

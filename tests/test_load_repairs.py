@@ -116,3 +116,21 @@ def test_only_whole_archives_are_kept(tmp_path, monkeypatch, reply, status):
     result = next(fetch._fetcher(str(tmp_path), 1.0)([wanted]))
     assert result["status"].tolist() == [status]
     assert [p.name for p in (tmp_path / "2015").iterdir()] == (["a.zip"] if status == "fetched" else [])
+
+
+def test_a_damaged_member_spoils_its_archive_and_no_payload_is_shuffled(spark, tmp_path):
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as file:
+        file.writestr("a.csv", "ItinID,MktID,\n1,11,\n")
+        file.writestr("b.csv", "ItinID,MktID,\n2,22,\n")
+    whole = out.getvalue()
+    damaged = whole.replace(b"2,22", b"2,23")  # made up: the checksum of the last member no longer fits
+    when = datetime.datetime(2020, 1, 1)
+    rows = [(1, "a.zip", "", 2015, 1, when, 200, whole), (2, "b.zip", "", 2015, 2, when, 200, damaged)]
+    spark.createDataFrame(rows, STORE_SCHEMA).write.parquet(str(tmp_path / "store"))
+    deliveries = spark.read.parquet(str(tmp_path / "store"))
+    load = ingest.ArchiveLoad(deliveries, ingest.default_periods(spark))
+    assert {r.drop_id: (r.status, r.n_members) for r in load.status.collect()} == {1: ("ok", 2), 2: ("not_zip", None)}
+    assert sorted(r.MktID for r in load.winners(load.parsed).collect()) == [11, 22]
+    plan = archives.unpack(deliveries)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
