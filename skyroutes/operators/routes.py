@@ -27,7 +27,7 @@ Semantics:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -202,6 +202,18 @@ class RouteGraphs:
             airline_bound=airline_bound,
         )
 
+    def stored(self) -> "RouteGraphs":
+        """The same graphs with nodes and edges written once.
+
+        For jobs that derive several things from them: the summary is read
+        twice, once for each, however often nodes and edges are used.
+        """
+        graphs = replace(self)
+        graphs.node_rows = materialize(self.node_rows, "graph-nodes")
+        graphs.edges = materialize(self.edges, "graph-edges")
+        graphs.active = graphs.node_rows.select(*self.keys).distinct()
+        return graphs
+
     def __post_init__(self) -> None:
         if self.airport_bound is None:
             self.airport_bound = SizeBound(self.airports)
@@ -249,16 +261,19 @@ class RouteGraphs:
         return self.active.join(names, "carrier").select(*self.keys, "airline")
 
     @cached_property
-    def nodes(self) -> DataFrame:
-        """One row per (graph, airport code) with a dense 0-based index in code order."""
+    def node_rows(self) -> DataFrame:
+        """The nodes, and a last row without a name for graphs with an airport id that has no code.
+
+        So every graph has a row, also one without any node.
+        """
         ends = (
             self.summary.select(*self.keys, F.explode(F.array("origin_id", "dest_id")).alias("airport_id"))
             .distinct()
         )
-        names = ends.join(self.airport_codes, "airport_id").select(
+        names = ends.join(self.airport_codes, "airport_id", "left").select(
             *self.keys, F.col("airport").alias("name")
         ).distinct()
-        order = Window.partitionBy(*self.keys).orderBy("name")
+        order = Window.partitionBy(*self.keys).orderBy(F.col("name").asc_nulls_last())
         return names.select(
             *self.keys,
             "name",
@@ -266,6 +281,11 @@ class RouteGraphs:
             F.lit(1).cast("int").alias("group"),
         )
 
+    @cached_property
+    def nodes(self) -> DataFrame:
+        """One row per (graph, airport code) with a dense 0-based index in code order."""
+        return self.node_rows.where(F.col("name").isNotNull())
+
     @cached_property
     def edges(self) -> DataFrame:
         """Directed edges per (graph, description, source, target) with merged measures."""

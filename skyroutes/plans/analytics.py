@@ -101,7 +101,7 @@ def route_changes_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def carrier_network_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size and mileage profile of every carrier's network in every year."""
-    return network.carrier_network_summary(build_graphs(spark, folder, ALL_GRAPHS))
+    return network.carrier_network_summary(build_graphs(spark, folder, ALL_GRAPHS).stored())
 
 
 # graph algorithms -----------------------------------------------------------------

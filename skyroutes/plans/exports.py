@@ -29,7 +29,7 @@ def route_graphs_miles(
     spark: SparkSession, folder: str, out_root: str | None = None, scope: GraphScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Edge-list text object per graph, weighted by truncated mean miles."""
-    objects = exports.edge_list_objects(build_graphs(spark, folder, scope))
+    objects = exports.edge_list_objects(build_graphs(spark, folder, scope).stored())
     return export_objects(spark, objects, out_root, "route-graphs-miles")
 
 
@@ -37,7 +37,7 @@ def graph_json_miles(
     spark: SparkSession, folder: str, out_root: str | None = None, scope: GraphScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Node-link JSON object per graph weighted by mean miles."""
-    objects = exports.json_objects(build_graphs(spark, folder, scope), "miles")
+    objects = exports.json_objects(build_graphs(spark, folder, scope).stored(), "miles")
     return export_objects(spark, objects, out_root, "graph-json-miles")
 
 
@@ -45,7 +45,7 @@ def graph_json_fares(
     spark: SparkSession, folder: str, out_root: str | None = None, scope: GraphScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Node-link JSON object per graph weighted by mean fare."""
-    objects = exports.json_objects(build_graphs(spark, folder, scope), "fare")
+    objects = exports.json_objects(build_graphs(spark, folder, scope).stored(), "fare")
     return export_objects(spark, objects, out_root, "graph-json-fares")
 
 
@@ -53,7 +53,7 @@ def sectioned_miles(
     spark: SparkSession, folder: str, out_root: str | None = None, scope: GraphScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Sectioned pipe-delimited text object per graph with untruncated mean miles."""
-    objects = exports.sectioned_miles(build_graphs(spark, folder, scope))
+    objects = exports.sectioned_miles(build_graphs(spark, folder, scope).stored())
     return export_objects(spark, objects, out_root, "sectioned-miles")
 
 
@@ -61,5 +61,5 @@ def sectioned_fares(
     spark: SparkSession, folder: str, out_root: str | None = None, scope: GraphScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Sectioned fare text object per graph with airport ids, names and cities."""
-    objects = exports.sectioned_fares(build_graphs(spark, folder, scope))
+    objects = exports.sectioned_fares(build_graphs(spark, folder, scope).stored())
     return export_objects(spark, objects, out_root, "sectioned-fares")

@@ -237,7 +237,7 @@ def archives_to_route_graphs(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_folder(spark, "archives-to-graphs")
     loaded = load_archives(spark, read_archives(spark, folder), f"{root}/market_landing", f"{root}/rejections")
     tables = SurveyTables.load(spark, folder).with_market(loaded)
-    graphs = RouteGraphs.from_tables(tables, DEFAULT_SCOPE)
+    graphs = RouteGraphs.from_tables(tables, DEFAULT_SCOPE).stored()
     export_objects(spark, exports.edge_list_objects(graphs), f"{root}/graphs", "graphs")
     return graphs.edge_rows()
 

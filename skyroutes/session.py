@@ -56,11 +56,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def resolved_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme: like Spark's readers, one without belongs to the default filesystem."""
+    if ":/" in path:
+        return path
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run."""
     folder = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder or folder.startswith("file:"):
-        os.makedirs(folder.replace("file:", "", 1), exist_ok=True)
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(location)
     return folder
 
 

@@ -59,15 +59,11 @@ def discover_csv(spark: SparkSession, root: str) -> DataFrame:
     return files.select("path", F.col("_metadata.file_path").alias("file_path"), F.col("length").alias("n_bytes"))
 
 
-def _local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 def _read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         headers = []
         for path in pdf["path"]:
-            fs, name = _filesystem(_local_path(path))
+            fs, name = _filesystem(path)
             with fs.open_input_stream(name) as stream:
                 head = next(csv_records(stream), b"")
             text = head.decode("utf-8-sig", errors="replace")
@@ -85,7 +81,7 @@ def csv_headers(files: DataFrame) -> DataFrame:
 def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path in pdf["path"]:
-            fs, name = _filesystem(_local_path(path))
+            fs, name = _filesystem(path)
             with fs.open_input_stream(name) as stream:
                 for row in _member_blocks(0, path, stream):
                     yield pd.DataFrame([row])

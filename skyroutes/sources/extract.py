@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroutes.operators.joins import broadcast_if_small
-from skyroutes.session import ship_package
+from skyroutes.session import resolved_path, ship_package
 from skyroutes.sources.objects import _filesystem
 
 
@@ -87,4 +87,4 @@ def extract_members(deliveries: DataFrame, usable: DataFrame, members: DataFrame
     )
     # One small row per delivery, so the archives are opened where they are stored.
     jobs = deliveries.select("drop_id", "payload").join(broadcast_if_small(per_delivery), "drop_id")
-    return jobs.mapInPandas(_extractor(root), "path string, drop_id bigint, n_bytes bigint")
+    return jobs.mapInPandas(_extractor(resolved_path(deliveries.sparkSession, root)), "path string, drop_id bigint, n_bytes bigint")

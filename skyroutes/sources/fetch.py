@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroutes.schemas import ARCHIVE_NAME_FORMAT
-from skyroutes.session import ship_package
+from skyroutes.session import resolved_path, ship_package
 from skyroutes.sources.objects import _filesystem
 
 FETCH_SCHEMA = (
@@ -115,4 +115,4 @@ def fetch_archives(manifest: DataFrame, root: str, timeout: float = 120.0) -> Da
     """
     ship_package(manifest.sparkSession)
     spread = manifest.repartition(F.col("year"), F.col("quarter"))
-    return spread.mapInPandas(_fetcher(root.rstrip("/"), timeout), FETCH_SCHEMA)
+    return spread.mapInPandas(_fetcher(resolved_path(manifest.sparkSession, root.rstrip("/")), timeout), FETCH_SCHEMA)

@@ -1,28 +1,86 @@
 """Sink for named objects: one file per row, under exactly the row's name.
 
-Spark's own writers name files ``part-*``; exported graphs need exact names, so
-executors write them directly through ``pyarrow.fs`` (local paths, HDFS or any
-filesystem pyarrow reaches).  Each object is written under a temporary name and
-then moved into place, so readers never see a partial object and a rerun
-replaces the previous one.
+Spark's own writers name files ``part-*``; exported graphs need exact names.
+:class:`NamedObjects` is a Spark data source for that.  Its tasks write each
+object into a staging folder of the job, and only when all of them have
+succeeded are the objects moved to their names.  A job that fails before that
+leaves the earlier objects as they were.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from skyroutes.session import ship_package
+from skyroutes.session import resolved_path, ship_package
 
 
 def _filesystem(root: str):
+    """The pyarrow filesystem of a path from :func:`resolved_path`, and the path in it."""
     from pyarrow import fs as pafs
 
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
+    scheme, _, rest = root.partition(":") if ":/" in root else ("file", "", root)
+    if scheme == "file":
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/") if rest.startswith("/") else rest
+    # Spark's names for object stores, where pyarrow has another.
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    return pafs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@?=&%')}")
+
+
+@dataclass
+class Staged(WriterCommitMessage):
+    """Objects that one task has written: their names, and the staged files holding them."""
+
+    files: list[tuple[str, str]]
+
+
+class ObjectWriter(DataSourceWriter):
+    def __init__(self, root: str, name_col: str, body_col: str):
+        self.root, self.name_col, self.body_col = root, name_col, body_col
+        self.staging = f".staging-{uuid.uuid4().hex}"
+
+    def write(self, iterator) -> Staged:
+        filesystem, base = _filesystem(self.root)
+        filesystem.create_dir(f"{base}/{self.staging}", recursive=True)
+        files = []
+        for row in iterator:
+            temp = f"{self.staging}/{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(f"{base}/{temp}") as out:
+                out.write((row[self.body_col] or "").encode("utf-8"))
+            files.append((row[self.name_col], temp))
+        return Staged(files)
+
+    def commit(self, messages) -> None:
+        filesystem, base = _filesystem(self.root)
+        for message in messages:
+            for name, temp in message.files if message else []:
+                filesystem.move(f"{base}/{temp}", f"{base}/{name}")
+        self._remove_staging()
+
+    def abort(self, messages) -> None:
+        self._remove_staging()
+
+    def _remove_staging(self) -> None:
+        filesystem, base = _filesystem(self.root)
+        folder = f"{base}/{self.staging}"
+        if filesystem.get_file_info(folder).type.name == "Directory":
+            filesystem.delete_dir(folder)
+
+
+class NamedObjects(DataSource):
+    """``df.write.format("named_objects")`` with the options ``root``, ``name_col`` and ``body_col``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "named_objects"
+
+    def writer(self, schema, overwrite: bool) -> ObjectWriter:
+        return ObjectWriter(self.options["root"], self.options["name_col"], self.options["body_col"])
 
 
 def check_unique_names(objects: DataFrame, name_col: str = "file_name") -> None:
@@ -35,26 +93,19 @@ def check_unique_names(objects: DataFrame, name_col: str = "file_name") -> None:
 def write_objects(objects: DataFrame, root: str, name_col: str = "file_name", body_col: str = "body") -> None:
     """Write each row's body (text, UTF-8) to ``root/<name>``, replacing existing objects."""
     check_unique_names(objects, name_col)
-    ship_package(objects.sparkSession)
-    filesystem, base = _filesystem(root)
+    spark = objects.sparkSession
+    ship_package(spark)
+    spark.dataSource.register(NamedObjects)
+    target = resolved_path(spark, root)
+    filesystem, base = _filesystem(target)
     filesystem.create_dir(base, recursive=True)
-
-    def write_partition(rows) -> None:
-        fs_, base_ = _filesystem(root)
-        for row in rows:
-            name = row[name_col]
-            final = f"{base_}/{name}"
-            temp = f"{base_}/.{name}.{uuid.uuid4().hex}.tmp"
-            with fs_.open_output_stream(temp) as out:
-                out.write((row[body_col] or "").encode("utf-8"))
-            fs_.move(temp, final)
-
-    objects.select(name_col, body_col).foreachPartition(write_partition)
+    rows = objects.select(name_col, body_col)
+    rows.write.format("named_objects").options(root=target, name_col=name_col, body_col=body_col).mode("append").save()
 
 
-def delete_objects(root: str, names: list[str]) -> None:
+def delete_objects(spark, root: str, names: list[str]) -> None:
     """Remove objects this sink wrote earlier and that a newer name has superseded."""
-    filesystem, base = _filesystem(root)
+    filesystem, base = _filesystem(resolved_path(spark, root))
     for name in names:
         path = f"{base}/{name}"
         info = filesystem.get_file_info(path)

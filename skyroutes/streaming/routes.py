@@ -125,7 +125,7 @@ def start_route_graph_exports(
         changed = objects.join(previous, ["file_name", "digest"], "left_anti")
         write_objects(changed, out_root)
         gone = previous.join(objects.select("file_name"), "file_name", "left_anti").select("file_name")
-        delete_objects(out_root, [r.file_name for r in gone.collect()])
+        delete_objects(spark, out_root, [r.file_name for r in gone.collect()])
         objects.select("year", "carrier", "file_name", "digest").write.mode("overwrite").parquet(manifest_path)
 
     return (
