@@ -13,12 +13,14 @@ import uuid
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from skyroutes.session import resolved_path, ship_package
 
+REMOVAL_ATTEMPTS = 5
+
 
 def _filesystem(root: str):
     """The pyarrow filesystem of a path from :func:`resolved_path`, and the path in it."""
@@ -40,13 +42,13 @@ class Staged(WriterCommitMessage):
 
 
 class ObjectWriter(DataSourceWriter):
-    def __init__(self, root: str, name_col: str, body_col: str):
-        self.root, self.name_col, self.body_col = root, name_col, body_col
-        self.staging = f".staging-{uuid.uuid4().hex}"
+    """Writes into ``staging``, a folder under ``root`` that exists already: a task that outlives its job must not bring it back."""
+
+    def __init__(self, root: str, staging: str, name_col: str, body_col: str):
+        self.root, self.staging, self.name_col, self.body_col = root, staging, name_col, body_col
 
     def write(self, iterator) -> Staged:
         filesystem, base = _filesystem(self.root)
-        filesystem.create_dir(f"{base}/{self.staging}", recursive=True)
         files = []
         for row in iterator:
             temp = f"{self.staging}/{uuid.uuid4().hex}"
@@ -68,19 +70,25 @@ class ObjectWriter(DataSourceWriter):
     def _remove_staging(self) -> None:
         filesystem, base = _filesystem(self.root)
         folder = f"{base}/{self.staging}"
-        if filesystem.get_file_info(folder).type.name == "Directory":
-            filesystem.delete_dir(folder)
+        for attempt in range(REMOVAL_ATTEMPTS):
+            if filesystem.get_file_info(folder).type.name != "Directory":
+                return
+            try:
+                filesystem.delete_dir(folder)
+            except OSError:  # a task of a failed job has just added a file
+                if attempt == REMOVAL_ATTEMPTS - 1:
+                    raise
 
 
 class NamedObjects(DataSource):
-    """``df.write.format("named_objects")`` with the options ``root``, ``name_col`` and ``body_col``."""
+    """``df.write.format("named_objects")`` with the options ``root``, ``staging``, ``name_col`` and ``body_col``."""
 
     @classmethod
     def name(cls) -> str:
         return "named_objects"
 
     def writer(self, schema, overwrite: bool) -> ObjectWriter:
-        return ObjectWriter(self.options["root"], self.options["name_col"], self.options["body_col"])
+        return ObjectWriter(*(self.options[name] for name in ("root", "staging", "name_col", "body_col")))
 
 
 def check_unique_names(objects: DataFrame, name_col: str = "file_name") -> None:
@@ -90,17 +98,27 @@ def check_unique_names(objects: DataFrame, name_col: str = "file_name") -> None:
         raise ValueError(f"two objects share the name {clash[0][name_col]!r}")
 
 
+def register_objects(spark: SparkSession) -> None:
+    """Make the format known to a session and to the streams started from it afterwards.
+
+    A stream runs its batches in a copy of the session, made when it starts, and
+    Spark looks formats up there even for frames of the original session.
+    """
+    ship_package(spark)
+    spark.dataSource.register(NamedObjects)
+
+
 def write_objects(objects: DataFrame, root: str, name_col: str = "file_name", body_col: str = "body") -> None:
     """Write each row's body (text, UTF-8) to ``root/<name>``, replacing existing objects."""
     check_unique_names(objects, name_col)
     spark = objects.sparkSession
-    ship_package(spark)
-    spark.dataSource.register(NamedObjects)
+    register_objects(spark)
     target = resolved_path(spark, root)
     filesystem, base = _filesystem(target)
-    filesystem.create_dir(base, recursive=True)
+    staging = f".staging-{uuid.uuid4().hex}"
+    filesystem.create_dir(f"{base}/{staging}", recursive=True)
     rows = objects.select(name_col, body_col)
-    rows.write.format("named_objects").options(root=target, name_col=name_col, body_col=body_col).mode("append").save()
+    rows.write.format(NamedObjects.name()).options(root=target, staging=staging, name_col=name_col, body_col=body_col).mode("append").save()
 
 
 def delete_objects(spark, root: str, names: list[str]) -> None:

@@ -29,7 +29,7 @@ from skyroutes.operators.routes import (
 from skyroutes.schemas import MARKET_SCHEMA
 from skyroutes.sources.landing import table_exists
 from skyroutes.session import checkpoint_root
-from skyroutes.sources.objects import check_unique_names, delete_objects, write_objects
+from skyroutes.sources.objects import check_unique_names, delete_objects, register_objects, write_objects
 
 ROUTE_MILES_COLUMNS = ["year", "carrier", "airline", "source", "target", "miles", "n_records", "n_miles"]
 
@@ -107,6 +107,7 @@ def start_route_graph_exports(
     objects and deletes the objects it wrote earlier whose name is gone.
     """
     checkpoint_root(spark)
+    register_objects(spark)
     records = market_records(market_stream(spark, source, files_per_batch), scope)
     running = summarize_routes(records, scope.keys)
     manifest_path = f"{checkpoint.rstrip('/')}/manifest"

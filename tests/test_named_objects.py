@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +41,22 @@ def test_paths_resolve_like_those_of_tables(spark):
     assert resolved_path(spark, "s3a://bucket/x") == "s3a://bucket/x"
     for path in ("/data/x", "file:/data/x", "file:///data/x"):
         assert _filesystem(path)[1] == "/data/x"
+
+
+STREAM = """
+import sys
+from skyroutes.session import local_session
+from skyroutes.sources.objects import read_objects
+from skyroutes.streaming.routes import start_route_graph_exports
+tables, root = sys.argv[1:]
+spark = local_session(cores=4)
+market, airports, airlines = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("market_data", "airport_codes", "airlines"))
+market.write.parquet(f"{root}/market")
+start_route_graph_exports(spark, f"{root}/market", airports, airlines, f"{root}/graphs", f"{root}/checkpoint").awaitTermination()
+names = {r.file_name for r in spark.read.parquet(f"{root}/checkpoint/manifest").collect()}
+assert names and {r.file_name for r in read_objects(spark, f"{root}/graphs").collect()} == names
+"""
+
+
+def test_a_stream_exports_graphs_when_nothing_was_exported_before(data_root, tmp_path):
+    subprocess.run([sys.executable, "-c", STREAM, f"{data_root}/sf0.001", str(tmp_path)], check=True, timeout=300)
