@@ -61,11 +61,9 @@ DISGUISES = {
 KNOWN_WEIGHT = 3
 #: Proposals that are no personal data by their surroundings, or by a sentence that ends inside.
 _RULED_OUT = "counted = 1 or joined_before = 1 or joined_after = 1 or sentence_end = 1"
-#: At most about this many documents are read for training.
-MAX_TRAINING_DOCUMENTS = 20_000
 MIN_PRECISION = 0.95
 TREES, DEPTH = 10, 3
-#: The training proposals are few, and every tree level is a job over them.
+#: Proposals with equal features are one training row, so those are few, and every tree level is a job over them.
 TRAINING_PARTITIONS = 6
 CONTEXT = 24
 #: Matches that are placed in a text together.
@@ -187,7 +185,7 @@ def _tree_sql(lines: list[str]) -> str:
     return f"CASE WHEN c.{list(FEATURES)[int(feature)]} <= double('{limit}') THEN {low} ELSE {_tree_sql(lines)} END"
 
 
-def _examples(sample: DataFrame) -> DataFrame:
+def _examples(docs: DataFrame) -> DataFrame:
     """Proposals with ``label`` 1 for rewritten strict matches and 0 for those that touch no strict span."""
     around = 2 * CONTEXT
     rewritten = [
@@ -200,7 +198,7 @@ def _examples(sample: DataFrame) -> DataFrame:
         f"transform(concat({', '.join(rewritten)}), r -> named_struct('text', concat(r.before, r.match, r.after), 'known', r.kind, 'strict',"
         " array(named_struct('kind', r.kind, 'start', bigint(length(r.before)), 'end', bigint(length(r.before) + length(r.match))))))"
     )
-    texts = _with_strict(sample).select(
+    texts = _with_strict(docs).select(
         F.pmod(F.xxhash64("text"), F.lit(4)).alias("fold"),
         F.explode(F.expr(f"concat(array(named_struct('text', text, 'known', string(null), 'strict', strict)), {known})")).alias("t"),
     )
@@ -213,30 +211,29 @@ def _examples(sample: DataFrame) -> DataFrame:
     )
 
 
-def fit_span_model(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, min_precision: float = MIN_PRECISION) -> SpanModel | None:
-    """Train on a bounded sample: strict matches rewritten without what gives them away, against the other proposals.
+def fit_span_model(docs: DataFrame, min_precision: float = MIN_PRECISION) -> SpanModel | None:
+    """Train on all texts: strict matches rewritten without what gives them away, against the other proposals.
 
-    None if the sample lacks either; then only strict spans are found.
+    Proposals with equal features are counted first, and weigh as many.  None if
+    the texts lack either kind; then only strict spans are found.
     """
-    texts = docs.where("text is not null").select("text")
-    share = min(1.0, max_documents / max(1, texts.count()))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = _examples(sample).repartition(TRAINING_PARTITIONS).persist()
+    examples = _examples(docs.where("text is not null").select("text"))
+    rows = examples.groupBy("kind", "label", "fold", *FEATURES).agg(F.count("*").alias("n")).repartition(TRAINING_PARTITIONS).persist()
     try:
         train = rows.where("fold > 0")
-        counts = {(r.kind, r.label): r["count"] for r in train.groupBy("kind", "label").count().collect()}
+        counts = {(r.kind, r.label): r.n for r in train.groupBy("kind", "label").agg(F.sum("n").alias("n")).collect()}
         if len({label for _, label in counts}) < 2:
             return None
         each = sum(counts.values()) / len(counts)
         weights = " ".join(f"when kind = '{kind}' and label = {label} then {each * (KNOWN_WEIGHT if label else 1) / n}D" for (kind, label), n in sorted(counts.items()))
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, maxMemoryInMB=64, weightCol="weight")
-        model = trees.fit(vectors.transform(train.withColumn("weight", F.expr(f"case {weights} end"))))
+        model = trees.fit(vectors.transform(train.withColumn("weight", F.expr(f"n * case {weights} end"))))
         margin = " + ".join(
             f"{weight} * ({_tree_sql(tree.toDebugString.strip().splitlines()[1:])})" for tree, weight in zip(model.trees, model.treeWeights)
         )
-        held = rows.where(f"fold = 0 and (label = 1 or {_RULED_OUT})").select("kind", "label", F.struct(*FEATURES).alias("c"))
-        scored = held.groupBy("kind", F.floor(F.expr(margin) * 20).alias("step")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+        held = rows.where(f"fold = 0 and (label = 1 or {_RULED_OUT})").select("kind", "label", "n", F.struct(*FEATURES).alias("c"))
+        scored = held.groupBy("kind", F.floor(F.expr(margin) * 20).alias("step")).agg(F.expr("sum(label * n)").alias("right"), F.sum("n").alias("n"))
         seen = {kind: (0, 0) for kind in KINDS}
         thresholds = {}
         for row in scored.orderBy(F.desc("step")).collect():

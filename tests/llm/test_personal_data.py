@@ -89,3 +89,12 @@ def test_credentials_and_clashing_columns(spark):
     rows = pii.find_personal_data(docs, None).orderBy("doc_id").collect()
     assert [[r.text[s.start : s.end] for s in r.spans if s.kind == "secret"] for r in rows] == [[texts[0][11:51]], ["AbCd1234_EfGh5678+"], [], []]
     assert all((r.strict, r.proposed, r.whole) == ("a", "b", "c") for r in rows)
+
+
+def test_every_text_is_learnt_from(spark):
+    """Few of many texts hold anything to learn from, and they are the last by their hash."""
+    # Invented numbers.
+    taught = spark.range(400).selectExpr("concat('call +1 (646) 555-', 1000 + id, ' or see 4155 ', id, ' 77 ', 1000 + id, ' today') as text")
+    taught = taught.where("pmod(xxhash64(text), 1000000) >= 500000")
+    model = pii.fit_span_model(spark.range(60_000).selectExpr("concat('nothing here ', id) as text").union(taught))
+    assert model is not None and "phone" in model.thresholds
