@@ -7,7 +7,7 @@ collapsed inside each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyroutes.operators.joins import broadcast_if_small
@@ -20,15 +20,22 @@ def _null_or_nan(name: str):
     return col.isNull() | F.isnan(col)
 
 
-def distinct_row_counts(market: DataFrame) -> DataFrame:
-    """Each distinct market row (NULL equals NULL, NaN equals NaN) with its number of copies."""
-    return market.groupBy(*MARKET_NAMES).agg(F.count(F.lit(1)).alias("n_copies"))
+def distinct_row_counts(market: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of each distinct market row (NULL equals NULL, NaN equals NaN) with its number of copies.
+
+    Rows are told apart by market id and a 128-bit digest of all columns, which
+    takes a fraction of the memory that grouping by the columns themselves does.
+    """
+    # Hashing passes over NULLs, so what is NULL is hashed too.
+    whole = [F.struct(F.col(c).isNull(), F.col(c)) for c in MARKET_NAMES]
+    digest = [F.xxhash64(F.lit(i), *whole).alias(f"_digest{i}") for i in range(2)]
+    return market.groupBy(*columns, F.col("MktID").alias("_market"), *digest).agg(F.count(F.lit(1)).alias("n_copies")).drop("_market", "_digest0", "_digest1")
 
 
 def market_exact_duplicates(market: DataFrame) -> DataFrame:
     """Market rows stored more than once, with their number of copies."""
     return (
-        distinct_row_counts(market)
+        distinct_row_counts(market, "MktID", "ItinID", "Year", "Quarter")
         .where(F.col("n_copies") > 1)
         .select("MktID", "ItinID", "Year", "Quarter", "n_copies")
     )
@@ -40,7 +47,10 @@ def market_quality_by_period(market: DataFrame, airports: DataFrame, airlines: D
     One shuffle collapses exact copies (giving the repeat count); the
     dimension lookups then run on the distinct rows, weighted by copies.
     """
-    rows = distinct_row_counts(market)
+    rows = distinct_row_counts(
+        market, "Year", "Quarter", "OriginAirportID", "DestAirportID", "OpCarrier",
+        _null_or_nan("MktMilesFlown").alias("no_miles"), _null_or_nan("MktFare").alias("no_fare"),
+    )
     codes = broadcast_if_small(resolved_airports(airports).select("airport_id").distinct())
     carriers = broadcast_if_small(airlines.where(F.col("Code").isNotNull()).select("Code").distinct())
     origin = codes.select(F.col("airport_id").alias("OriginAirportID"), F.lit(True).alias("origin_known"))
@@ -58,8 +68,8 @@ def market_quality_by_period(market: DataFrame, airports: DataFrame, airlines: D
 
     return joined.groupBy("Year", "Quarter").agg(
         F.sum(copies).cast("bigint").alias("n_rows"),
-        weighted(_null_or_nan("MktMilesFlown")).alias("n_null_miles"),
-        weighted(_null_or_nan("MktFare")).alias("n_null_fare"),
+        weighted(F.col("no_miles")).alias("n_null_miles"),
+        weighted(F.col("no_fare")).alias("n_null_fare"),
         weighted(F.col("origin_known").isNull()).alias("n_unknown_origin"),
         weighted(F.col("dest_known").isNull()).alias("n_unknown_dest"),
         weighted(F.col("carrier_known").isNull()).alias("n_unknown_carrier"),
