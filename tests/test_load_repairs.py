@@ -134,3 +134,12 @@ def test_a_damaged_member_spoils_its_archive_and_no_payload_is_shuffled(spark, t
     assert sorted(r.MktID for r in load.winners(load.parsed).collect()) == [11, 22]
     plan = archives.unpack(deliveries)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_blocks_reach_a_task_a_few_at_a_time(spark):
+    from skyroutes.sources.archives import BATCH_BYTES, BLOCK_SCHEMA, parse_blocks
+
+    parse_blocks(spark.createDataFrame([], BLOCK_SCHEMA))
+    sizes = spark.range(40, numPartitions=1).selectExpr("id", "cast(repeat('x', 1000000) as binary) as data")
+    count = sizes.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long")
+    assert max(r.n for r in count.collect()) <= BATCH_BYTES // 1_000_000 + 1
