@@ -143,3 +143,15 @@ def test_blocks_reach_a_task_a_few_at_a_time(spark):
     sizes = spark.range(40, numPartitions=1).selectExpr("id", "cast(repeat('x', 1000000) as binary) as data")
     count = sizes.mapInPandas(lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long")
     assert max(r.n for r in count.collect()) <= BATCH_BYTES // 1_000_000 + 1
+
+
+def test_rewrites_store_no_copy_of_the_rows(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(landing, "materialize", lambda df, label="": stored.append(df.columns) or df.localCheckpoint())
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("MktID", "Passengers", "Year", "Quarter")])
+    rows = [(1, 5, 2019, 1), (1, 5, 2019, 1), (None, 6, 2019, 1), (None, 6, 2019, 1), (2, 7, 2018, 4)]
+    landing.append_rows(spark, spark.createDataFrame(rows, schema), str(tmp_path / "t"), schema)
+    landing.drop_copies(spark, str(tmp_path / "t"), schema)
+    table = landing.upsert_by_key(spark, spark.createDataFrame([(2, 8, 2019, 1)], schema), str(tmp_path / "t"), schema, order=())
+    assert sorted(map(tuple, table.collect()), key=str) == [(1, 5, 2019, 1), (2, 8, 2019, 1), (None, 6, 2019, 1), (None, 6, 2019, 1)]
+    assert stored and all("Passengers" not in columns for columns in stored)
