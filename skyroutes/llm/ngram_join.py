@@ -41,7 +41,11 @@ SHORT_COLUMN, NEIGHBOURS = 8, 1
 #: A set is first held against so many of its closest sets in each other component.
 CLOSEST = 2
 CLASSES, PARITY_BITS = 32, 2048
+#: Documents to verify are picked out by this many hash slots of their ids.
+ID_SLOTS = 1 << 20
 _COUNTED_AT_ONCE = 4_000_000
+#: Counts travel in lists of this length and batches of so many lists: Spark holds thousands of rows at a time.
+_LISTED, _LISTS_SENT = 32, 4096
 
 
 def _ngram_sets(part: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -86,15 +90,14 @@ def _differing(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
 
 
-def _common(sets: list[np.ndarray]) -> list[dict]:
-    """N-grams that several of these documents have, with their number."""
-    if not sets:
-        return []
+def _common(sets: list[np.ndarray]) -> pa.ListArray:
+    """N-grams that several of these documents have, with their number, in short lists."""
     values = np.concatenate(sets)
     values.sort()
     often = np.unique(values[2:][values[2:] == values[:-2]])
     counts = np.searchsorted(values, often, "right") - np.searchsorted(values, often)
-    return [{"ngram": v, "n": n} for v, n in zip(often.view(np.int64).tolist(), counts.tolist())]
+    counted = pa.StructArray.from_arrays([pa.array(often.view(np.int64)), pa.array(counts, pa.int64())], ["ngram", "n"])
+    return pa.ListArray.from_arrays(pa.array([*range(0, len(often), _LISTED), len(often)], pa.int32()), counted)
 
 
 def _describe(size: int):
@@ -104,13 +107,13 @@ def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
 
-        def common(id_type: pa.DataType) -> pa.RecordBatch:
+        def common(id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
             found = _common(waiting)
             waiting.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.nulls(1, id_type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), *[pa.nulls(1, pa.binary())] * 3, pa.array([found], pa.list_(kinds))],
-                names,
-            )
+            for at in range(0, len(found), _LISTS_SENT):
+                part = found[at : at + _LISTS_SENT]
+                empty = [pa.nulls(len(part), kind) for kind in (id_type, pa.int64(), pa.int64(), *[pa.binary()] * 3)]
+                yield pa.RecordBatch.from_arrays([*empty, part], names)
 
         names = ["doc_id", "n_shingles", "set_id", "classes", "parity", "fine", "common"]
         id_type = None
@@ -124,9 +127,9 @@ def _describe(size: int):
             )
             waiting += sets
             if sum(map(len, waiting)) > _COUNTED_AT_ONCE:
-                yield common(id_type)
+                yield from common(id_type)
         if waiting:
-            yield common(id_type)
+            yield from common(id_type)
 
     return run
 
@@ -158,6 +161,18 @@ def _prefixes(common, size: int, percent: int):
     return run
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns that several sets have, with their length and without repeated entries; most belong to one set only."""
+    for table in whole_groups(batches, "ngram"):
+        ngrams, ids = (table[c].to_numpy() for c in ("ngram", "set_id"))
+        once = np.append(True, (ngrams[1:] != ngrams[:-1]) | (ids[1:] != ids[:-1]))[: len(ngrams)]
+        ngrams, ids = ngrams[once], ids[once]
+        opens = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1])[: len(ngrams)])
+        length = np.repeat(*[np.diff(np.append(opens, len(ngrams)))] * 2)
+        keep = length > 1
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (ngrams, ids, length)], ["ngram", "set_id", "length"])
+
+
 def _possible(apart: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets that differ in ``apart`` n-grams or more can still be similar enough."""
     apart = np.maximum(apart, np.abs(size_a - size_b))
@@ -268,13 +283,26 @@ def _verify(size: int, percent: int):
     return run
 
 
+def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The documents that may occur in ``pairs``, found where they are read, so that other texts are not shuffled.
+
+    Ids are compared by hash slot: the broadcast stays small however many pairs there are.
+    """
+    def slot(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(ID_SLOTS)).alias("slot")
+
+    wanted = pairs.select(slot("id_a")).union(pairs.select(slot("id_b"))).distinct()
+    return docs.select("doc_id", "text", slot("doc_id")).join(F.broadcast(wanted), "slot", "left_semi").drop("slot")
+
+
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs of sets that are similar, checked on one document of each."""
     about = sets.select("set_id", "doc_id", "n_shingles", F.coalesce("fine", "parity"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     named = pairs.join(about.toDF("a", "id_a", "n_a", "parity_a"), "a").join(about.toDF("b", "id_b", "n_b", "parity_b"), "b")
     named = materialize(named.mapInArrow(_keep_possible(percent), f"a long, b long, id_a {kind}, id_b {kind}"), "pairs")
-    sides = [docs.select(F.col("doc_id").alias(f"id_{x}"), F.col("text").alias(f"text_{x}")).join(named, f"id_{x}").select("a", "b", f"text_{x}") for x in "ab"]
+    texts = _texts_of(docs, named)
+    sides = [texts.select(F.col("doc_id").alias(f"id_{x}"), F.col("text").alias(f"text_{x}")).join(named, f"id_{x}").select("a", "b", f"text_{x}") for x in "ab"]
     both = sides[0].join(sides[1], ["a", "b"])
     return materialize(both.mapInArrow(_verify(size, percent), "a long, b long"), "links")
 
@@ -307,24 +335,26 @@ def near_duplicate_groups(docs: DataFrame, size: int = NGRAM_WORDS, percent: int
     example = F.min_by(F.struct("doc_id", "n_shingles", "classes", "parity", "fine"), "doc_id").alias("e")
     distinct = materialize(sets.where("n_shingles > 0").groupBy("set_id").agg(example).select("set_id", "e.*"), "distinct-sets")
 
-    entries = materialize(docs.select("text").mapInArrow(_prefixes(last, size, percent), "ngram long, set_id long"), "ngram-columns")
-    shared = entries.groupBy("ngram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    columns = materialize(entries.join(shared.select("ngram"), "ngram").distinct().join(distinct.select("set_id", "n_shingles", "classes"), "set_id"), "shared-columns")
-
+    entries = docs.select("text").mapInArrow(_prefixes(last, size, percent), "ngram long, set_id long")
+    shared = materialize(
+        entries.repartition("ngram").sortWithinPartitions("ngram", "set_id").mapInArrow(_shared, "ngram long, set_id long, length long"), "ngram-columns"
+    )
+    columns = shared.select("ngram", "set_id").join(distinct.select("set_id", "n_shingles", "classes"), "set_id")
     near = columns.repartition("ngram").sortWithinPartitions("ngram", "set_id").mapInArrow(_compare_near(percent), "a long, b long")
     links = _links(docs, distinct, near.distinct(), size, percent)
     parts = connected_components(links)
 
+    long = shared.where(F.col("length") > SHORT_COLUMN).select("ngram", "set_id")
     for count in (CLOSEST, None):
-        labelled = columns.drop("classes").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        labelled = long.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
             "component", F.coalesce("component", "set_id")
         )
         apart = (
-            labelled.groupBy("ngram").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where((F.col("n") > SHORT_COLUMN) & (F.col("low") < F.col("high"))).select("ngram")
+            labelled.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high").select("ngram")
         )
         rest = (
-            labelled.join(apart, "ngram").join(distinct.select("set_id", "parity"), "set_id")
+            labelled.join(apart, "ngram").join(distinct.select("set_id", "n_shingles", "parity"), "set_id")
             .repartition("ngram").sortWithinPartitions("ngram", "set_id")
             .mapInArrow(_compare_across(percent, count), "a long, b long").distinct()
         )

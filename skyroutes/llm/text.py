@@ -21,7 +21,7 @@ from skyroutes.session import ship_package
 SLICE_BYTES = 1 << 20
 #: Size of the Arrow batches that Spark hands to a task.  Spark, the task and its result each hold one or two.
 BATCH_BYTES = 8 << 20
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 _STEP = 0x9E3779B97F4A7C15  # odd, so its powers can be divided out again
 _UNSTEP = pow(_STEP, -1, 1 << 64)
 
