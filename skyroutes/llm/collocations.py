@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyroutes.llm.text import LOWER, mix, prepare_workers, slices, split_spans, text_buffers, window_hashes
+from skyroutes.llm.text import COUNTED_SLICE_BYTES, LOWER, mix, prepare_workers, slices, split_spans, text_buffers, window_hashes
 from skyroutes.session import materialize
 
 #: What ends a piece of text; phrases do not reach across.
@@ -106,7 +106,7 @@ def _count_phrases(size: int, frequent: Callable[[], np.ndarray | None]):
         return pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(words.row[at])), phrases, pa.array(n)], ["lang", "phrase", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=COUNTED_SLICE_BYTES):
             yield count(part)
 
     return run

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyroutes.llm.text import NOT_ALPHANUMERIC, Spans, arrow_map, prepare_workers, slices, split_spans, window_hashes
+from skyroutes.llm.text import COUNTED_SLICE_BYTES, NOT_ALPHANUMERIC, Spans, arrow_map, prepare_workers, slices, split_spans, window_hashes
 
 WINDOW_WORDS = 13
 #: Item text that one pass over the documents looks for.
@@ -88,7 +88,7 @@ def _rarity(docs: DataFrame, keys: np.ndarray) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(len(sent.value), np.int64)
-        for part in slices(batches):
+        for part in slices(batches, size=COUNTED_SLICE_BYTES):
             words = split_spans(part.column("text"), NOT_ALPHANUMERIC, fold_case=True)
             n += np.bincount(_lookup(sent.value, _doc_shingles(words, False))[1], minlength=len(n))
         used = np.flatnonzero(n)

@@ -14,7 +14,6 @@ import os
 import string
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -100,12 +99,6 @@ class WordIds(dict):
             yield b"".join(map(self.__getitem__, words))
 
 
-@cache
-def _word_ids(definition: str) -> WordIds:
-    """One cache per Python worker, kept from task to task."""
-    return WordIds(definition)
-
-
 def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of each document: its ids and the end token, cut every ``size`` tokens.
 
@@ -114,11 +107,12 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKEN
     """
     prepare_workers(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
-        sent = docs.sparkSession.sparkContext.broadcast(file.read())
+        # Each Python worker fills its own copy, and drops it once it runs tasks that do not need it.
+        sent = docs.sparkSession.sparkContext.broadcast(WordIds(file.read()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        known = _word_ids(sent.value)
+        known = sent.value
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for part in slices(batches):
             rows, lengths, sums = [], [], []

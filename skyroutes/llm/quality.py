@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyroutes.llm.text import LINE_FEED, LOWER, WHITE_SPACE, arrow_map, mix, per_text, prepare_workers, repeated, slices, split_spans, text_buffers, within_text
+from skyroutes.llm.text import COUNTED_SLICE_BYTES, LINE_FEED, LOWER, WHITE_SPACE, arrow_map, mix, per_text, prepare_workers, repeated, slices, split_spans, text_buffers, within_text
 
 NGRAM_BYTES = 4
 BUCKETS = 1 << 20
@@ -51,7 +51,7 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(BUCKETS, np.int64)
-    for part in slices(batches):
+    for part in slices(batches, size=COUNTED_SLICE_BYTES):
         counts += np.bincount(_ngrams(part.column("text"))[1], minlength=BUCKETS)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])

@@ -17,10 +17,13 @@ from pyspark.sql import SparkSession
 
 from skyroutes.session import ship_package
 
-#: Texts are worked on in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 1 << 20
+#: Texts are worked on in slices of about this many bytes, which bounds the memory of a task: its arrays take some
+#: hundred times as much, and a Python worker keeps most of what it ever needed.
+SLICE_BYTES = 1 << 18
+#: Slices for tasks that sum up counts in each slice, which costs more the more slices there are.
+COUNTED_SLICE_BYTES = 1 << 20
 #: Size of the Arrow batches that Spark hands to a task.  Spark, the task and its result each hold one or two.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 _CHUNK = 1 << 18
 _STEP = 0x9E3779B97F4A7C15  # odd, so its powers can be divided out again
 _UNSTEP = pow(_STEP, -1, 1 << 64)
@@ -158,15 +161,15 @@ def split_spans(texts: pa.Array, separators: bytes, fold_case: bool = False) ->
     return Spans(data, bounds, starts, ends, span_hashes(data, starts, ends, table), first)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``SLICE_BYTES`` of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with about ``size`` bytes of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, bounds = text_buffers(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            end = max(int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, "right")) - 1, at + 1)
+            end = max(int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1, at + 1)
             yield batch.slice(at, end - at)
             at = end
 
